@@ -410,3 +410,20 @@ def genre_rating_by_delivery_month(spark: SparkSession, source_dir: str) -> Data
     """Monthly mean delivered rating per genre of curated movies."""
     bridge = genre_bridge(merged_from_sources(spark, source_dir))
     return monthly_genre_ratings(delivered(spark, source_dir, RATING_DELIVERIES), bridge)
+
+
+# Relative standard error of the distinct-title sketch; results stay within 5% (or 2).
+DISTINCT_TITLES_RSD = 0.01
+
+
+def approx_titles_per_day(deliveries: DataFrame, rsd: float = DISTINCT_TITLES_RSD) -> DataFrame:
+    """Approximate distinct titles per delivery day from mergeable HyperLogLog++ sketches:
+    each task keeps a fixed-size sketch per day, so memory does not grow with titles."""
+    return deliveries.groupBy(F.col("deliveryDate").alias("deliverydate")).agg(
+        F.approx_count_distinct("tconst", rsd).cast("bigint").alias("titles")
+    )
+
+
+def approx_distinct_titles_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct titles in each daily delivery."""
+    return approx_titles_per_day(delivered(spark, source_dir, RATING_DELIVERIES))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,15 +13,20 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that must write intermediate or output files (zones, quarantines, stream state)
     place them under this folder, so every executor sees them and lineage can be cut
-    without relying on a machine-local disk.
+    without relying on a machine-local disk. A cluster session must name the folder; only
+    a local-mode session without one gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir or SparkContext.setCheckpointDir"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir or SparkContext.setCheckpointDir"
+            )
+        # A single-machine session has one disk; give it a fresh folder for this session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curated-lake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -1,6 +1,7 @@
 """The lake's stages: landing, raw, curated, reports and publishing, and the full refresh.
 
-Landing copies each delivered source into tab-separated text with its delivered header.
+Landing copies each delivered source into tab-separated text with its delivered header,
+in a quoted dialect that keeps every value, null and empty text as delivered.
 Raw converts landed text to CSV with lower-cased column names. Curated writes the typed
 movie table and the genre bridge as headerless CSV, whose column order is the contract
 of the published tables. Every stage overwrites its outputs, so a rerun, or a rerun after
@@ -35,7 +36,7 @@ from curated_lake.plans.films import (
 )
 from curated_lake.plans.reports import read_reports, write_reports
 from curated_lake.session import run_dir
-from curated_lake.sources.delimited import read_csv, read_tsv, write_csv, write_tsv
+from curated_lake.sources.delimited import read_csv, read_landing_tsv, read_tsv, write_csv, write_landing_tsv
 from curated_lake.sources.files import path_exists
 from curated_lake.sources.tables import RATING_DELIVERIES, TITLE_BASICS, TITLE_RATINGS, source_path
 
@@ -95,7 +96,7 @@ def land_sources(spark: SparkSession, sources: dict[str, str], landing_root: str
         if partitions:
             df = df.repartition(partitions)
         counted, obs = _counted(df)
-        write_tsv(counted, f"{landing_root}/{name}")
+        write_landing_tsv(counted, f"{landing_root}/{name}")
         summary.append((name, True, obs.get["rows"]))
     return spark.createDataFrame(summary, LANDING_SUMMARY)
 
@@ -104,7 +105,7 @@ def read_landed(spark: SparkSession, landing_root: str, name: str) -> DataFrame:
     path = f"{landing_root}/{name}"
     if not path_exists(spark, path):
         raise MissingStageInput(f"landed input missing: {path}")
-    return read_tsv(spark, path)
+    return read_landing_tsv(spark, path)
 
 
 def _film_sources(source_dir: str) -> dict[str, str]:

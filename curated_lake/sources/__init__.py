@@ -4,9 +4,11 @@ from curated_lake.sources.delimited import (
     read_csv,
     read_csv_inferred,
     read_headerless_csv,
+    read_landing_tsv,
     read_tsv,
     write_csv,
     write_headerless_csv,
+    write_landing_tsv,
     write_report,
     write_tsv,
 )
@@ -20,10 +22,12 @@ __all__ = [
     "read_csv",
     "read_csv_inferred",
     "read_headerless_csv",
+    "read_landing_tsv",
     "read_tsv",
     "source_path",
     "write_csv",
     "write_headerless_csv",
+    "write_landing_tsv",
     "write_report",
     "write_tsv",
 ]

@@ -8,7 +8,10 @@ then, so the TSV writer fails on such a value instead of shifting columns.
 Comma-separated files (raw and curated zones) quote values holding commas or quotes and
 escape a quote by doubling it. Writers never trim values.
 
-Every reader returns text columns unless a schema is given; an empty field reads as null.
+The landing zone is this library's own tab-separated dialect: quoted like the CSV files,
+so that a null and an empty text stay apart and a landed copy reads back exactly.
+
+Readers of delivered files return text columns, and an empty field reads as null.
 """
 
 from __future__ import annotations
@@ -53,6 +56,20 @@ def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
     writer.csv(path)
 
 
+_LANDING_TSV = {"sep": "\t", "quote": '"', "escape": '"'}
+
+
+def write_landing_tsv(df: DataFrame, path: str) -> None:
+    """Overwrite `path` with the landing dialect: tab-separated, header in every part,
+    values with quotes quoted, an empty text written as `""` and a null as nothing."""
+    _reject_tsv_breakers(df).write.mode("overwrite").options(**_LANDING_TSV, **_KEEP_SPACES, header="true").csv(path)
+
+
+def read_landing_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read landing-dialect files back with every value, null and empty text as written."""
+    return spark.read.options(**_LANDING_TSV, header="true", nullValue=_EXACT_NULLS).csv(path)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str | None = None
 ) -> DataFrame:

@@ -61,7 +61,7 @@ def publish_table(
     """
     create_database(spark, database)
     table = f"{_quote(database)}.{_quote(name)}"
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         existing = spark.table(table).schema
         same_columns = [(f.name.lower(), f.dataType) for f in existing.fields] == [(f.name.lower(), f.dataType) for f in schema.fields]
         same_place = _qualified(spark, table_location(spark, table) or "") == _qualified(spark, location)

@@ -57,9 +57,14 @@ def _statistic_position(col: str = "statistic"):
     return F.array_position(F.array(*[F.lit(s) for s in PROFILE_STATISTICS]), F.col(col))
 
 
-# Written order of the ranked reports: value descending, then key ascending.
-RATING_BY_GENRE_ORDER = [F.desc_nulls_last("averagerating"), F.asc("genre_principal")]
-VOTES_BY_YEAR_ORDER = [F.desc_nulls_last("numvotes"), F.asc("startyear")]
+def rating_by_genre_order():
+    """Written order of the genre report: mean rating descending, then genre ascending."""
+    return [F.desc_nulls_last("averagerating"), F.asc("genre_principal")]
+
+
+def votes_by_year_order():
+    """Written order of the year report: mean votes descending, then year ascending."""
+    return [F.desc_nulls_last("numvotes"), F.asc("startyear")]
 
 
 def film_reports(merged: DataFrame) -> DataFrame:
@@ -89,8 +94,8 @@ def write_reports(spark: SparkSession, merged: DataFrame, folder: str) -> dict[s
     (as the full refresh does) avoid recomputing the join.
     """
     paths = {name: f"{folder}/{name}" for name in ("rating_by_genre", "votes_by_year", "runtime_profile")}
-    write_report(mean_rating_by_primary_genre(merged), paths["rating_by_genre"], RATING_BY_GENRE_ORDER)
-    write_report(mean_votes_by_year(merged), paths["votes_by_year"], VOTES_BY_YEAR_ORDER)
+    write_report(mean_rating_by_primary_genre(merged), paths["rating_by_genre"], rating_by_genre_order())
+    write_report(mean_votes_by_year(merged), paths["votes_by_year"], votes_by_year_order())
     write_report(
         runtime_description(merged),
         paths["runtime_profile"],
@@ -115,14 +120,14 @@ def read_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def rating_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report: unweighted mean rating per primary genre, written highest first."""
     path = f"{run_dir(spark, 'reports')}/rating_by_genre"
-    write_report(mean_rating_by_primary_genre(merged_from_sources(spark, source_dir)), path, RATING_BY_GENRE_ORDER)
+    write_report(mean_rating_by_primary_genre(merged_from_sources(spark, source_dir)), path, rating_by_genre_order())
     return read_csv(spark, path, RATING_BY_GENRE_SCHEMA)
 
 
 def votes_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report: mean vote count per release year, written most popular year first."""
     path = f"{run_dir(spark, 'reports')}/votes_by_year"
-    write_report(mean_votes_by_year(merged_from_sources(spark, source_dir)), path, VOTES_BY_YEAR_ORDER)
+    write_report(mean_votes_by_year(merged_from_sources(spark, source_dir)), path, votes_by_year_order())
     return read_csv(spark, path, VOTES_BY_YEAR_SCHEMA)
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # The sources' "no value" marker: a backslash followed by a capital N. It is text, not null.
 NO_VALUE = "\\N"
 
-# A plain decimal number with an optional sign, fraction and exponent, e.g. 1999, 1999.0, -1, .5
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Words for the special double values, accepted in any case.
-_NAN = r"^(?i)[+-]?nan$"
-_INFINITY = r"^(?i)([+-]?)(inf|infinity)$"
+# A plain decimal number with an optional sign, fraction and exponent, e.g. 1999, 1999.0, -1,
+# .5, allowing white space around it.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# The same, or a word for a special double value (NaN, inf, infinity) in any case.
+_DOUBLE = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i)nan|(?i)[+-]?(inf|infinity))\s*$"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
@@ -27,20 +27,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _stripped(c: Column | str) -> Column:
-    """The text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def parse_int(c: Column | str) -> Column:
     """Text to a 32-bit integer: white space ignored, read as a decimal, truncated toward zero.
 
     Null for null, the no-value marker, NaN, anything that is not a number, and values whose
     truncation falls outside the 32-bit range. So `1999.0` gives 1999, `12.7` gives 12,
-    ` 95` gives 95, and `unknown` or `99999999999` give null.
+    ` 95` gives 95, and `unknown` or `99999999999` give null. The pattern check runs first,
+    so words Spark's cast would accept (such as `7d`) stay null; the cast itself ignores
+    the surrounding white space.
     """
-    t = _stripped(c)
-    d = F.when(t.rlike(_NUMBER), t.try_cast("double"))
+    c = _col(c)
+    d = F.when(c.rlike(_NUMBER), c.try_cast("double"))
     in_range = (d > F.lit(float(_INT_MIN) - 1.0)) & (d < F.lit(float(_INT_MAX) + 1.0))
     return F.when(in_range, d.cast("int"))
 
@@ -48,14 +45,8 @@ def parse_int(c: Column | str) -> Column:
 def parse_double(c: Column | str) -> Column:
     """Text to a double: `NaN` reads as NaN, infinities as infinities, anything else
     that is not a decimal number (such as `7,3` or the no-value marker) as null."""
-    t = _stripped(c)
-    inf = F.regexp_extract(t, _INFINITY, 1)
-    return (
-        F.when(t.rlike(_NUMBER), t.try_cast("double"))
-        .when(t.rlike(_NAN), F.lit(float("nan")))
-        .when(t.rlike(_INFINITY) & (inf == "-"), F.lit(float("-inf")))
-        .when(t.rlike(_INFINITY), F.lit(float("inf")))
-    )
+    c = _col(c)
+    return F.when(c.rlike(_DOUBLE), c.try_cast("double"))
 
 
 def parse_rating(c: Column | str) -> Column:

@@ -3,8 +3,8 @@
 Landing copies each delivered source into tab-separated text with its delivered header,
 in a quoted dialect that keeps every value, null and empty text as delivered.
 Raw converts landed text to CSV with lower-cased column names. Curated writes the typed
-movie table and the genre bridge as headerless CSV, whose column order is the contract
-of the published tables. Every stage overwrites its outputs, so a rerun, or a rerun after
+movie table and the genre bridge as headerless CSV, which the published tables read by
+column position. Every stage overwrites its outputs, so a rerun, or a rerun after
 a stop part way, gives the same files as one clean run.
 
 Row counts are taken with `observe` while a stage writes, so counting costs no extra pass.

@@ -15,6 +15,10 @@ from curated_lake.llm import decontamination, exact_dedup, packing, quality, sim
 from curated_lake.llm.common import DOCUMENTS, read_table, stored, workspace
 
 
+#: Ids sent to every task at most; beyond that they are joined by a shuffle.
+SENT_IDS = 1 << 20
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = read_table(spark, source_dir, "labels")
@@ -49,7 +53,11 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    """`docs` without the dropped ids, which go to every task only while they are few."""
+    path = workspace(docs.sparkSession, "dropped")("ids")
+    dropped = stored(dropped.select(F.col("id").alias("doc_id")).distinct(), path)
+    few = dropped.count() <= SENT_IDS
+    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 STAGES = [

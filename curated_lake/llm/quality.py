@@ -40,9 +40,8 @@ def features_of(text: str) -> list[float]:
     ]
 
 
-def with_features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    texts = id_and_text(docs, id_col, text_col)
-    return map_texts(texts, lambda ids, texts: {"id": ids, "features": [features_of(t) for t in texts]}, "features array<float>")
+def features_table(texts: list[str]) -> np.ndarray:
+    return np.array([features_of(t) for t in texts], dtype=np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -94,16 +93,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Null labels and labels of unknown documents are left out. Without positives the model
     scores every text 0.5. The model is a small dictionary of arrays.
     """
-    marked = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("label_id"), F.col(label_col).alias("label"))
-    joined = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(marked, F.col("id") == F.col("label_id"), "left")
-    # The chosen ids are few, so only their texts are turned into features.
-    chosen = []
-    for known, most in ((True, LABELLED), (False, UNLABELLED)):
-        part = joined.where(F.col("label").isNotNull() if known else F.col("label").isNull())
-        chosen.append(part.select("id", "label", "text").orderBy(F.xxhash64("id"), "id").limit(most))
-    rows = [with_features(part.select(F.struct("id", "label").alias("id"), "text"), "id", "text").collect() for part in chosen]
-    x, u = (np.array([r["features"] for r in part], dtype=np.float64) for part in rows)
-    y = np.array([r["id"]["label"] for r in rows[0]], dtype=np.float64)
+    marked = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropDuplicates(["id"])
+    ids = docs.select(docs[id_col].alias("id")).where("id is not null").join(marked, "id", "left")
+    first = lambda rows, most: rows.orderBy(F.xxhash64("id"), "id").limit(most)
+    chosen = first(ids.where("label is not null"), LABELLED).unionAll(first(ids.where("label is null"), UNLABELLED))
+    # The chosen ids are few by their bounds, so they can go to every task.
+    texts = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "id").select(F.col("label").alias("id"), "text")
+    rows = map_texts(texts, lambda ids, texts: {"id": ids, "features": [row.tobytes() for row in features_table(texts)]}, "features binary").collect()
+    table = np.array([np.frombuffer(r["features"], dtype=np.float32) for r in rows], dtype=np.float64)
+    known = np.array([r["id"] is not None for r in rows], dtype=bool)
+    x, u, y = table[known], table[~known], np.array([r["id"] for r in rows if r["id"] is not None], dtype=np.float64)
     if not len(y) or not (y == 1).any():
         return {"center": np.zeros(1), "scale": np.ones(1), "weights": np.zeros(2), "slope": 0.0, "offset": 0.0}
     everything = np.vstack([x, u]) if len(u) else x
@@ -122,10 +121,11 @@ def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str =
     texts = id_and_text(docs, id_col, text_col)
 
     def scores(ids: list, texts: list[str]) -> dict[str, list]:
-        x = np.array([features_of(t) for t in texts]).reshape(len(texts), -1)
         if len(model["weights"]) == 2:
             return {"id": ids, "score": [0.5] * len(ids)}
-        margins = (x - model["center"]) / model["scale"] @ model["weights"][:-1] + model["weights"][-1] if len(x) else np.zeros(0)
+        if not texts:
+            return {"id": [], "score": []}
+        margins = (features_table(texts) - model["center"]) / model["scale"] @ model["weights"][:-1] + model["weights"][-1]
         return {"id": ids, "score": sigmoid(model["slope"] * margins + model["offset"]).tolist()}
 
     return map_texts(texts, scores, "score double")

@@ -27,7 +27,9 @@ from curated_lake.llm.shingles import mix, shingle_sets
 #: so decides the speed; the result is the same for any order.
 KNOWN_FREQUENCIES = 1 << 20
 #: Ids sent to every task at most; beyond that they are joined by a shuffle.
-SENT_IDS = 1 << 21
+SENT_IDS = 1 << 20
+#: Bits of a sketch at least; larger sets get about two for each element.
+SKETCH_BITS = 1024
 
 
 def shared_at_least(n: np.ndarray | int):
@@ -68,7 +70,9 @@ def largest_light(mean_list: float) -> int:
 def signatures(texts: DataFrame) -> DataFrame:
     """`id, n, digest, elements, pairs` per text: what it is looked up by.
 
-    `elements` are the rarest ones, rarest first; `pairs` are hashed pairs of them.
+    `elements` are the rarest ones, rarest first; `pairs` are hashed pairs of them. Each bit
+    of `sketch` is the parity of the elements that fall on it, so common elements cancel
+    out and two sets differ in at least as many elements as their sketches do in bits.
     """
     shingles, times, mean_list = common_shingles(texts)
     sent = texts.sparkSession.sparkContext.broadcast((shingles, times))
@@ -77,7 +81,7 @@ def signatures(texts: DataFrame) -> DataFrame:
 
     def sign(ids: list, texts: list[str]) -> dict[str, list]:
         known, frequency = sent.value
-        out: dict[str, list] = {"id": ids, "n": [], "digest": [], "elements": [], "pairs": []}
+        out: dict[str, list] = {"id": ids, "n": [], "digest": [], "elements": [], "pairs": [], "sketch": []}
         for found in shingle_sets(texts):
             n, keys = len(found), found.view(np.int64)
             often = np.zeros(n, dtype=np.int64)
@@ -95,9 +99,12 @@ def signatures(texts: DataFrame) -> DataFrame:
             # Light sets are in the lists too if a heavy one can be similar to them.
             out["elements"].append(rarest[:alone].view(np.int64).tolist() if n >= least_partner else [])
             out["pairs"].append(pairs.view(np.int64).tolist())
+            bits = max(SKETCH_BITS, 1 << n.bit_length())
+            odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2
+            out["sketch"].append(np.packbits(odd.astype(np.uint8)).view(np.int64).tolist())
         return out
 
-    return map_texts(texts, sign, "n long, digest binary, elements array<long>, pairs array<long>")
+    return map_texts(texts, sign, "n long, digest binary, elements array<long>, pairs array<long>, sketch array<long>")
 
 
 def may_be_similar(n: Column, at: Column, m: Column, other_at: Column) -> Column:
@@ -109,9 +116,31 @@ def may_be_similar(n: Column, at: Column, m: Column, other_at: Column) -> Column
     return (5 * F.least(n, m) >= 4 * F.greatest(n, m)) & (9 * F.least(n - at, m - other_at) >= 4 * (n + m))
 
 
-def similar(texts: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
-    """Those of `pairs` (`u`, `v`) whose shingle sets have similarity 0.8 or more."""
-    pairs = stored(pairs.distinct(), path + "-candidates")
+def folded(sketch: Column, other: Column) -> Column:
+    """The sketch with its halves laid over each other if it is longer than the other.
+
+    Sets of similar size have sketches of equal length or one twice as long.
+    """
+    half = (F.size(sketch) / 2).cast("int")
+    halves = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+    return F.when(F.size(sketch) > F.size(other), halves).otherwise(sketch)
+
+
+def similar(texts: DataFrame, signed: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """Those of `pairs` (`u`, `v`) whose shingle sets have similarity 0.8 or more.
+
+    Sketches rule out most pairs; whole sets are compared for the rest.
+    """
+    left, right = folded(F.col("left.sketch"), F.col("right.sketch")), folded(F.col("right.sketch"), F.col("left.sketch"))
+    differing = F.aggregate(F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)
+    pairs = (
+        pairs.distinct()
+        .join(signed.select("id", "n", "sketch").alias("left"), F.col("u") == F.col("left.id"))
+        .join(signed.select("id", "n", "sketch").alias("right"), F.col("v") == F.col("right.id"))
+        .where(9 * differing <= F.col("left.n") + F.col("right.n"))
+        .select("u", "v")
+    )
+    pairs = stored(pairs, path + "-candidates")
     ids = pairs.select(F.col("u").alias("id")).unionAll(pairs.select(F.col("v").alias("id"))).distinct()
     ids = stored(ids, path + "-ids")
     wanted = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
@@ -150,17 +179,18 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.transform("x.pairs", lambda e: F.struct(e.alias("key"), F.lit(0).cast("long").alias("at"))),
     )
     entries = unique.select("x.id", "x.n", F.explode(looked_up).alias("e")).select("e.key", "id", "n", "e.at")
-    lists = entries.groupBy("key").agg(F.count("*").alias("length"), F.min(F.struct("id", "n", "at")).alias("head")).where("length > 1")
-    lists = stored(entries.join(lists.select("key", "head"), "key"), path("lists"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("length")).where("length > 1").select("key")
+    lists = stored(entries.join(shared, "key"), path("lists"))
 
     # First every member of a list is compared with the head of the list.
-    head = lists.where((F.col("id") != F.col("head.id")) & may_be_similar(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
-    links = stored(similar(texts, head.select(F.col("head.id").alias("u"), F.col("id").alias("v")), path("heads")), path("head-links"))
+    heads = lists.groupBy("key").agg(F.min(F.struct("id", "n", "at")).alias("head"))
+    head = lists.join(heads, "key").where((F.col("id") != F.col("head.id")) & may_be_similar(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
+    links = stored(similar(texts, signed, head.select(F.col("head.id").alias("u"), F.col("id").alias("v")), path("heads")), path("head-links"))
     grouped = components(links, lambda part: path(f"first-{part}"))
 
     # Then members of different components, unless all of a list are connected by now. The
     # members outside a list's largest component are compared with all others.
-    members = lists.drop("head").join(grouped, F.col("id") == F.col("node"), "left").select("key", "id", "n", "at", F.coalesce("component", "id").alias("part"))
+    members = lists.join(grouped, F.col("id") == F.col("node"), "left").select("key", "id", "n", "at", F.coalesce("component", "id").alias("part"))
     members = stored(members, path("members"))
     mixed = (
         members.groupBy("key", "part").agg(F.count("*").alias("size"))
@@ -174,12 +204,12 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         & may_be_similar(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"))
     )
     pairs = across.select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"))
-    more = similar(texts, pairs, path("others"))
+    more = similar(texts, signed, pairs, path("others"))
     grouped = components(links.unionAll(more), lambda part: path(f"second-{part}"))
 
-    heads = unique.select("digest", F.col("x.id").alias("head_id")).join(grouped, F.col("head_id") == F.col("node"), "left")
-    heads = heads.select("digest", F.coalesce("component", "head_id").alias("component"))
-    return signed.select("id", "n", "digest").join(heads, "digest", "left").select(
+    smallest = signed.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("smallest"))
+    found = smallest.join(grouped, F.col("smallest") == F.col("node"), "left").select("digest", F.coalesce("component", "smallest").alias("component"))
+    return signed.select("id", "n", "digest").join(found, "digest", "left").select(
         "id", F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")
     )
 

@@ -82,10 +82,10 @@ def publish_table(
 
 
 def refresh_table(spark: SparkSession, table: str, partitioned: bool = False) -> None:
-    """Make readers see the current files: recover partitions of a partitioned table and
-    drop cached file listings."""
+    """Make readers see the current files: list the partitions that exist now, and only
+    those, and drop cached file listings."""
     if partitioned:
-        spark.catalog.recoverPartitions(table)
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
 
 

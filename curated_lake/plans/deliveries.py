@@ -229,17 +229,11 @@ HISTORY_EMPTY_SCHEMA = (
 
 def rating_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity intervals of each title's delivered rating, one per delivery day,
-    kept as a table updated by merge on (tconst, valid_from). The deliveries are merged
-    in two runs split by delivery month, showing that merging in parts equals one pass."""
-    deliveries = delivered(spark, source_dir, RATING_DELIVERIES)
-    folder = run_dir(spark, "history")
-    history = spark.createDataFrame([], HISTORY_EMPTY_SCHEMA)
-    cut = F.lit(dt.date(2026, 4, 1))
-    parts = [deliveries.where(F.col("deliveryDate") < cut), deliveries.where(F.col("deliveryDate") >= cut)]
-    for i, part in enumerate(parts):
-        path = f"{folder}/intervals_v{i + 1}"
-        merge_history(history, part).write.mode("overwrite").parquet(path)
-        history = spark.read.parquet(path)
+    kept as a table updated by merge on (tconst, valid_from)."""
+    path = f"{run_dir(spark, 'history')}/intervals"
+    empty = spark.createDataFrame([], HISTORY_EMPTY_SCHEMA)
+    merge_history(empty, delivered(spark, source_dir, RATING_DELIVERIES)).write.mode("overwrite").parquet(path)
+    history = spark.read.parquet(path)
     return history.drop("landedAt")
 
 
@@ -427,3 +421,25 @@ def approx_titles_per_day(deliveries: DataFrame, rsd: float = DISTINCT_TITLES_RS
 def approx_distinct_titles_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate number of distinct titles in each daily delivery."""
     return approx_titles_per_day(delivered(spark, source_dir, RATING_DELIVERIES))
+
+
+# --- volatility ---------------------------------------------------------------------------
+
+def volatility(deliveries: DataFrame) -> DataFrame:
+    """Per title, the days with a rating, the changes between them, and their spread."""
+    rated = parsed_effective_lines(deliveries).where(F.abs("averagerating") < float("inf"))
+    before = F.lag("averagerating").over(Window.partitionBy("tconst").orderBy("deliverydate"))
+    return (
+        rated.select("tconst", "averagerating", (F.col("averagerating") != before).alias("changed"))
+        .groupBy("tconst")
+        .agg(
+            F.count(F.lit(1)).alias("days"), F.count_if("changed").alias("changes"),
+            F.min("averagerating").alias("lowest"), F.max("averagerating").alias("highest"),
+        )
+        .withColumn("spread", F.col("highest") - F.col("lowest"))
+    )
+
+
+def rating_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how far each title's delivered rating moved."""
+    return volatility(delivered(spark, source_dir, RATING_DELIVERIES))

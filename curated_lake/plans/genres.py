@@ -1,15 +1,15 @@
 """Genre analytics over the curated movies and their genre bridge.
 
-Bridge-based measures join the distinct (tconst, genero) pairs to the curated rows on
-tconst, so a movie counts once in each of its genres and a repeated curated row counts
+Bridge-based measures pair each curated row with the distinct genres of its tconst, so a movie counts once in each of its genres and a repeated curated row counts
 each time. Primary-genre measures use the first listed genre of the merged rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curated_lake.functions.parsing import split_tokens
 from curated_lake.operators.topk import top_k_per_group
 from curated_lake.plans.films import curated_movies, genre_bridge, merged_from_sources
 from curated_lake.plans.reports import with_primary_genre
@@ -19,9 +19,15 @@ TOP_RATED_MIN_VOTES = 1000
 TOP_RATED_PER_GENRE = 10
 
 
+def with_generos(merged: DataFrame) -> DataFrame:
+    """Merged rows with the distinct genres of their tconst, so no join back is needed."""
+    own = F.collect_set(split_tokens("genres")).over(Window.partitionBy("tconst"))
+    return merged.withColumn("generos", F.array_distinct(F.flatten(own)))
+
+
 def bridged_movies(merged: DataFrame) -> DataFrame:
     """Curated rows paired with every genero of their tconst."""
-    return genre_bridge(merged).join(curated_movies(merged), "tconst", "inner")
+    return with_generos(merged).withColumn("genero", F.explode("generos")).drop("genres", "generos")
 
 
 def mean_rating_by_genero(merged: DataFrame) -> DataFrame:
@@ -76,16 +82,16 @@ def top_rated_by_genero(merged: DataFrame, min_votes: int = TOP_RATED_MIN_VOTES,
     per-tconst pick and the per-genre list are row_number limits, which Spark pre-limits
     on each map task, so a genre holding most movies ships only k rows per task.
     """
-    qualifying = curated_movies(merged).where(F.col("numvotes") >= min_votes)
+    qualifying = with_generos(merged).where(F.col("numvotes") >= min_votes)
     best = top_k_per_group(
         qualifying,
         ["tconst"],
         [F.desc("averagerating"), F.desc("numvotes"), F.asc_nulls_last("primarytitle")],
         1,
         rank_col="_pick",
-    ).select("tconst", "primarytitle", "averagerating", "numvotes")
+    ).select("tconst", "primarytitle", "averagerating", "numvotes", F.explode("generos").alias("genero"))
     ranked = top_k_per_group(
-        genre_bridge(merged).join(best, "tconst", "inner"),
+        best,
         ["genero"],
         [F.desc("averagerating"), F.desc("numvotes"), F.asc("tconst")],
         k,

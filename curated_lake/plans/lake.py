@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curated_lake.operators.cleaning import lowercase_columns
+from curated_lake.operators.cleaning import lowercase_columns, require_columns
 from curated_lake.plans import catalog
-from curated_lake.plans.common import delivered
+from curated_lake.plans.common import EXPECTED_COLUMNS, delivered
 from curated_lake.plans.films import (
     BRIDGE_SCHEMA,
     CURATED_SCHEMA,
@@ -42,6 +42,8 @@ from curated_lake.sources.tables import RATING_DELIVERIES, TITLE_BASICS, TITLE_R
 
 # Raw-zone table written for each landed source.
 RAW_TABLES = {TITLE_BASICS: "basics_raw", TITLE_RATINGS: "ratings_raw"}
+#: Files that a release year has at most in the columnar copy.
+FILES_PER_YEAR = 4
 LANDING_DAY = dt.date(2026, 3, 15)
 
 LANDING_SUMMARY = T.StructType([
@@ -92,6 +94,8 @@ def land_sources(spark: SparkSession, sources: dict[str, str], landing_root: str
             summary.append((name, False, None))
             continue
         df = _read_source(spark, path)
+        if name in EXPECTED_COLUMNS:
+            require_columns(df, EXPECTED_COLUMNS[name], name)
         df = df.select([F.col(f"`{c}`").cast("string") for c in df.columns])
         if partitions:
             df = df.repartition(partitions)
@@ -105,7 +109,9 @@ def read_landed(spark: SparkSession, landing_root: str, name: str) -> DataFrame:
     path = f"{landing_root}/{name}"
     if not path_exists(spark, path):
         raise MissingStageInput(f"landed input missing: {path}")
-    return read_landing_tsv(spark, path)
+    df = read_landing_tsv(spark, path)
+    require_columns(df, EXPECTED_COLUMNS[name], name)
+    return df
 
 
 def _film_sources(source_dir: str) -> dict[str, str]:
@@ -233,6 +239,10 @@ def full_refresh(spark: SparkSession, sources: dict[str, str], lake_root: str, d
     """Run landing, raw, curated, bridge, reports and publishing in order, overwriting
     every output; returns the rows each output holds. A stage whose input is missing
     raises, so no later stage runs and no success is reported."""
+    for name, path in sources.items():
+        # An older landed copy must not stand in for a source that did not arrive.
+        if not path_exists(spark, path):
+            raise MissingStageInput(f"source {name} is missing at {path}")
     counts: list[tuple[str, int]] = []
     landing = land_sources(spark, sources, f"{lake_root}/landing").collect()
     counts += [(f"landing_{r['source']}", r["rows"]) for r in landing]
@@ -259,7 +269,9 @@ def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_by_year(spark: SparkSession, curated: DataFrame, location: str, database: str) -> str:
     """Write curated movies as Parquet with one folder per startyear, replacing every
     partition, and publish it as a partitioned table with all partitions visible."""
-    curated.write.mode("overwrite").partitionBy("startyear").parquet(location)
+    # A year's rows go to a few tasks, so a large year is split and a small one has few files.
+    spread = curated.repartition("startyear", F.pmod(F.xxhash64("tconst"), F.lit(FILES_PER_YEAR)))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("startyear").parquet(location)
     schema = T.StructType([f for f in CURATED_SCHEMA.fields if f.name != "startyear"] + [CURATED_SCHEMA["startyear"]])
     return catalog.publish_table(spark, database, "movies_by_year", schema, location, fmt="parquet", partition_by=["startyear"])
 
@@ -307,24 +319,3 @@ def land_delivery_day(spark: SparkSession, source_dir: str) -> DataFrame:
     root = f"{run_dir(spark, 'deliveries')}/landing"
     land_day(delivered(spark, source_dir, RATING_DELIVERIES), root, LANDING_DAY)
     return read_landed_day(spark, root, LANDING_DAY)
-
-
-__all__ = [
-    "MissingStageInput",
-    "curated_columnar_by_year",
-    "full_refresh",
-    "land_compressed",
-    "land_day",
-    "land_delivery_day",
-    "land_sources",
-    "land_title_sources",
-    "publish",
-    "publish_curated_tables",
-    "query_published_join",
-    "read_bridge",
-    "read_curated",
-    "run_full_refresh",
-    "stage_curated",
-    "stage_raw",
-    "stage_raw_zone",
-]

@@ -155,9 +155,9 @@ def approx_vote_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_movies(curated: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Each row kept independently with the given probability; repeatable for a seed and
-    partitioning. Sampling runs inside each task, so nothing is shuffled."""
-    return curated.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with the given probability. Rows are dealt and sorted by
+    their values first, so the order in which they arrive does not change the sample."""
+    return curated.repartition("tconst").sortWithinPartitions(*curated.columns).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 def sample_curated_movies(spark: SparkSession, source_dir: str) -> DataFrame:

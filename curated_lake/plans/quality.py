@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curated_lake.functions.parsing import NO_VALUE, is_bad_int_text, parse_double, parse_int
+from curated_lake.functions.parsing import NO_VALUE, is_bad_int_text, parse_double, parse_int, split_tokens
 from curated_lake.operators.cleaning import column_positions, drop_incomplete
 from curated_lake.plans.common import BASICS_COLUMNS, EXPECTED_COLUMNS, delivered, raw
 from curated_lake.plans.films import (
+    RATING_REQUIRED,
     REQUIRED,
     TITLE_REQUIRED,
     genre_bridge,
@@ -250,13 +251,13 @@ VALIDATION_SCHEMA = T.StructType([
 
 
 def schema_report(spark: SparkSession, sources: dict[str, list[str]]) -> DataFrame:
-    """Per (source, expected column): present, and the 1-based position of the delivered
-    column matching it ignoring case. `sources` maps a source name to its delivered column
+    """Per (source, expected column): present when exactly one delivered column matches it
+    ignoring case, and that column's 1-based position. `sources` maps a source name to its delivered column
     names. Only names travel to the driver; no data is read."""
     rows = []
     for source, columns in sources.items():
         for name, positions in column_positions(columns, EXPECTED_COLUMNS[source]):
-            rows.append((source, name, len(positions) > 0, positions[0] if len(positions) == 1 else None))
+            rows.append((source, name, len(positions) == 1, positions[0] if len(positions) == 1 else None))
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)
 
 
@@ -271,22 +272,28 @@ def validate_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_report(spark, sources)
 
 
-__all__ = [
-    "REQUIRED",
-    "TITLE_REQUIRED",
-    "column_profile",
-    "curation_funnel",
-    "drop_incomplete",
-    "dropped_movie_reasons",
-    "duplicate_rating_keys",
-    "duplicate_title_keys",
-    "funnel_counts",
-    "movies_without_rating",
-    "orphan_ratings",
-    "quarantine_unparsable_titles",
-    "repeated_keys",
-    "source_quality_profile",
-    "split_unparsable",
-    "title_type_counts",
-    "validate_source_schema",
-]
+# --- genre tokens -------------------------------------------------------------------------
+
+def token_faults(basics_raw: DataFrame, ratings_raw: DataFrame) -> DataFrame:
+    """Per title type, complete rated titles whose genres hold faulty tokens."""
+    titles = drop_incomplete(
+        basics_raw.select("tconst", "titletype", parse_int("startyear").alias("startyear"), parse_int("runtimeminutes").alias("runtimeminutes"), "genres"),
+        TITLE_REQUIRED,
+    )
+    ratings = drop_incomplete(parsed_ratings(ratings_raw), RATING_REQUIRED).select("tconst")
+    tokens = F.coalesce(split_tokens("genres"), F.array().cast("array<string>"))
+    faults = {
+        "empty_token": F.array_contains("tokens", ""),
+        "repeated_token": F.size("tokens") > F.size(F.array_distinct("tokens")),
+        "lowercase_token": F.exists("tokens", lambda t: (t == F.lower(t)) & (t != F.upper(t))),
+    }
+    marked = titles.join(ratings, "tconst").select("titletype", tokens.alias("tokens")).select("titletype", *[c.alias(n) for n, c in faults.items()])
+    any_fault = F.greatest(*faults)
+    return marked.groupBy("titletype").agg(
+        F.count(F.lit(1)).alias("titles"), *[F.count_if(n).alias(n) for n in faults], (F.count_if(any_fault) / F.count(F.lit(1))).alias("share")
+    )
+
+
+def genre_token_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of titles with empty, repeated or lower-case genre tokens, per title type."""
+    return token_faults(raw(spark, source_dir, TITLE_BASICS), raw(spark, source_dir, TITLE_RATINGS))

@@ -6,7 +6,7 @@ swallow the following fields. A tab or line break inside a value cannot be repre
 then, so the TSV writer fails on such a value instead of shifting columns.
 
 Comma-separated files (raw and curated zones) quote values holding commas or quotes and
-escape a quote by doubling it. Writers never trim values.
+escape a quote by doubling it; their writers fail on a line break. Writers never trim values.
 
 The landing zone is this library's own tab-separated dialect: quoted like the CSV files,
 so that a null and an empty text stay apart and a landed copy reads back exactly.
@@ -34,21 +34,26 @@ def read_tsv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFr
     return spark.read.options(**_TSV, header="true", mode=mode).csv(path)
 
 
-def _reject_tsv_breakers(df: DataFrame) -> DataFrame:
-    """Fail the write on a value holding a tab or a line break; checked as rows are written."""
+def _reject_breakers(df: DataFrame, breakers: str = "[\t\r\n]", what: str = "tab or line break") -> DataFrame:
+    """Fail the write on a value that would break a line; checked as rows are written."""
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
-            bad = c.rlike("[\t\r\n]")
-            c = F.when(bad, F.raise_error(F.lit(f"tab or line break in column {field.name}"))).otherwise(c)
+            bad = c.rlike(breakers)
+            c = F.when(bad, F.raise_error(F.lit(f"{what} in column {field.name}"))).otherwise(c)
         cols.append(c.alias(field.name))
     return df.select(*cols)
 
 
+def _reject_line_breaks(df: DataFrame) -> DataFrame:
+    """Readers split CSV files at line breaks, quoted or not, so that large files can be shared."""
+    return _reject_breakers(df, "[\r\n]", "line break")
+
+
 def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Overwrite `path` with tab-separated text and a header line in every part file."""
-    writer = _reject_tsv_breakers(df).write.mode("overwrite").options(
+    writer = _reject_breakers(df).write.mode("overwrite").options(
         **_TSV, **_KEEP_SPACES, header="true", nullValue="", emptyValue=""
     )
     if compression:
@@ -62,7 +67,7 @@ _LANDING_TSV = {"sep": "\t", "quote": '"', "escape": '"'}
 def write_landing_tsv(df: DataFrame, path: str) -> None:
     """Overwrite `path` with the landing dialect: tab-separated, header in every part,
     values with quotes quoted, an empty text written as `""` and a null as nothing."""
-    _reject_tsv_breakers(df).write.mode("overwrite").options(**_LANDING_TSV, **_KEEP_SPACES, header="true").csv(path)
+    _reject_breakers(df).write.mode("overwrite").options(**_LANDING_TSV, **_KEEP_SPACES, header="true").csv(path)
 
 
 def read_landing_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -90,13 +95,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite `path` with comma-separated text and a header line."""
-    df.write.mode("overwrite").options(**_CSV, **_KEEP_SPACES, header="true").csv(path)
+    _reject_line_breaks(df).write.mode("overwrite").options(**_CSV, **_KEEP_SPACES, header="true").csv(path)
 
 
 def write_headerless_csv(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Overwrite `path` with comma-separated text in the schema's column order and no
     header, for readers that bind columns by position."""
-    df.select(*schema.names).write.mode("overwrite").options(**_CSV, **_KEEP_SPACES, header="false").csv(path)
+    _reject_line_breaks(df.select(*schema.names)).write.mode("overwrite").options(**_CSV, **_KEEP_SPACES, header="false").csv(path)
 
 
 def read_headerless_csv(

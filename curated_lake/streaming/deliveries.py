@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from curated_lake.functions.parsing import parse_int, parse_rating
 from curated_lake.plans.deliveries import DELIVERY_COLUMNS, is_late, merge_deliveries, refresh_curated
+from curated_lake.sources.files import path_exists
 from curated_lake.streaming import versions
 
 DELIVERY_SCHEMA = T.StructType([
@@ -24,8 +25,6 @@ DELIVERY_SCHEMA = T.StructType([
     T.StructField("landedAt", T.TimestampNTZType()),
 ])
 
-# How far behind the newest landed line a repeat may still arrive and be recognised.
-LANDING_DEDUP_ALLOWANCE = "1 day"
 # How long a daily window stays open for late lines, counted in delivery days.
 WINDOW_LATENESS_ALLOWANCE = "3 days"
 
@@ -49,34 +48,38 @@ def _run(writer) -> None:
 def stream_land(spark: SparkSession, inbox: str, landing: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Land each distinct whole line once, partitioned by deliveryDate.
 
-    Exact repeats share their landedAt, so deduplicating on all five columns under a
-    landedAt watermark recognises them while keeping only recent keys in state; the
-    file sink's commit log makes the output exactly-once across restarts.
+    However late a line or its repeat arrives, each batch leaves out the lines that
+    earlier batches landed for the same delivery days. A replayed batch replaces what it
+    wrote before, so restarts neither lose nor repeat a line.
     """
-    # Watermarks need a time-zone-aware timestamp; the cast keeps landedAt's order.
-    lines = (
-        delivery_stream(spark, inbox, files_per_batch)
-        .withColumn("_landed", F.col("landedAt").cast("timestamp"))
-        .withWatermark("_landed", LANDING_DEDUP_ALLOWANCE)
-        .dropDuplicates([*DELIVERY_COLUMNS, "_landed"])
-        .drop("_landed")
-    )
-    _run(
-        lines.writeStream.format("parquet")
-        .option("path", landing)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("deliveryDate")
-        .outputMode("append")
-    )
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*DELIVERY_COLUMNS).distinct()
+        if path_exists(spark, landing):
+            # At most one value per delivery day; they limit the partitions read.
+            days = [r[0] for r in batch.select("deliveryDate").distinct().collect()]
+            schema = T.StructType([*DELIVERY_SCHEMA.fields, T.StructField("batch", T.LongType())])
+            landed = spark.read.schema(schema).parquet(landing).where((F.col("batch") < batch_id) & F.col("deliveryDate").isin(days))
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"landed.{c}")) for c in DELIVERY_COLUMNS]
+            new = new.alias("new").join(landed.alias("landed"), same, "left_anti")
+        (
+            new.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("deliveryDate", "batch")
+            .parquet(landing)
+        )
+
+    _run(delivery_stream(spark, inbox, files_per_batch).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
     return spark.read.parquet(landing).select(*DELIVERY_COLUMNS)
 
 
 def stream_latest(spark: SparkSession, inbox: str, table_root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Keep each title's latest delivered line as lines stream in.
 
-    Spark's state store keeps the greatest (deliveryDate, landedAt) line per title; each
-    batch's changed titles are merged by key into a new version of the stored table. A
-    late line replaces the kept one only if it is newer by that order.
+    Spark's state store keeps the greatest (deliveryDate, landedAt) line per title, and each
+    batch writes only the titles it changed. The newest line of a title over all batches
+    is its latest one, so a batch costs what it changes, whatever the table has grown to.
     """
     best = F.max(F.struct("deliveryDate", "landedAt", "averageRating", "numVotes")).alias("b")
     updates = (
@@ -86,16 +89,11 @@ def stream_latest(spark: SparkSession, inbox: str, table_root: str, checkpoint:
         .select("tconst", "b.deliveryDate", "b.landedAt", "b.averageRating", "b.numVotes")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = versions.newest_below(spark, table_root, batch_id)
-        if previous is None:
-            merged = batch
-        else:
-            merged = spark.read.parquet(previous).join(batch.select("tconst"), "tconst", "left_anti").unionByName(batch)
-        versions.write_version(merged, table_root, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        versions.write_version(batch, table_root, batch_id)
 
-    _run(updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("update"))
-    latest = versions.read_newest(spark, table_root)
+    _run(updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update"))
+    latest = versions.read_all(spark, table_root).groupBy("tconst").agg(best).select("tconst", "b.*")
     return latest.select(
         "tconst",
         parse_rating("averageRating").alias("averagerating"),
@@ -161,19 +159,19 @@ def stream_windowed_counts(
     allowance: str = WINDOW_LATENESS_ALLOWANCE,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Per-day line counts in one-day event-time windows over deliveryDate.
+    """Per-day line counts, one event-time window per deliveryDate in any time zone.
 
     A window is emitted once the watermark (the newest delivery day seen, less the
-    allowance) passes its end; lines for a day whose window has closed are dropped.
+    allowance) passes its day; lines for a day whose window has closed are dropped.
     Windows still open when the inbox runs dry are emitted by a later run. Counts are
     lines and approximate distinct titles (streaming aggregation allows no exact one).
     """
     events = delivery_stream(spark, inbox, files_per_batch).withColumn("event_time", F.col("deliveryDate").cast("timestamp"))
     counts = (
         events.withWatermark("event_time", allowance)
-        .groupBy(F.window("event_time", "1 day"))
+        .groupBy("event_time", "deliveryDate")
         .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("tconst", 0.01).alias("titles"))
-        .select(F.to_date(F.col("window.start")).alias("deliverydate"), "lines", "titles")
+        .select(F.col("deliveryDate").alias("deliverydate"), "lines", "titles")
     )
     _run(counts.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.parquet(output)
@@ -202,6 +200,13 @@ def stream_refresh(
         versions.write_version(initial_curated, curated_root, versions.INITIAL_VERSION)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            refresh(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         ratings = merge_deliveries(spark.read.parquet(versions.newest_below(spark, ratings_root, batch_id)), batch)

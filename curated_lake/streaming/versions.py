@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curated_lake.sources.files import list_subdirs
+from curated_lake.sources.files import list_subdirs, path_exists
 
 INITIAL_VERSION = -1
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
+    """The complete versions; one whose write was stopped has no success marker."""
     found = []
     for name in list_subdirs(spark, root):
         if name.startswith("v="):
@@ -23,7 +24,7 @@ def versions(spark: SparkSession, root: str) -> list[int]:
                 found.append(int(name[2:]))
             except ValueError:
                 continue
-    return sorted(found)
+    return sorted(v for v in found if path_exists(spark, f"{version_path(root, v)}/_SUCCESS"))
 
 
 def version_path(root: str, version: int) -> str:
@@ -40,6 +41,14 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))
 
 
+def read_all(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every complete version, for tables whose batches hold only changes."""
+    found = versions(spark, root)
+    if not found:
+        raise FileNotFoundError(f"no table versions under {root}")
+    return spark.read.parquet(*[version_path(root, v) for v in found])
+
+
 def read_newest(spark: SparkSession, root: str) -> DataFrame:
     path = newest_below(spark, root)
     if path is None:

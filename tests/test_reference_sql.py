@@ -10,6 +10,7 @@ from curated_lake.plans.reference_sql import available, reference_sql
 from tests.conftest import assert_matches_sql
 
 JOBS = {
+    "rating_volatility": deliveries.rating_volatility,
     "land_title_sources": lake.land_title_sources,
     "stage_raw_zone": lake.stage_raw_zone,
     "build_movies_curated": films.build_movies_curated,

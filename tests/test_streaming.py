@@ -14,6 +14,7 @@ import pytest
 
 from curated_lake import streaming
 from curated_lake.plans.deliveries import latest_ratings
+from curated_lake.streaming import versions
 from tests.conftest import rows_of
 
 
@@ -50,6 +51,20 @@ def test_land_keeps_each_distinct_line_once(spark, waves):
     assert rows_of(out) == rows_of(lines.distinct())
 
 
+def test_land_keeps_lines_of_a_file_that_arrives_last(spark, waves):
+    lines, files = waves
+    _, out = _two_waves((lines, [*files[1:], files[0]]), lambda inbox, root: streaming.stream_land(spark, inbox, f"{root}/landing", f"{root}/ckpt"))
+    assert rows_of(out) == rows_of(lines.distinct())
+
+
+def test_versions_whose_write_was_stopped_do_not_count(spark, tmp_path):
+    root = f"file://{tmp_path}/table"
+    versions.write_version(spark.range(2), root, 0)
+    os.makedirs(f"{tmp_path}/table/v=1/_temporary")
+    assert versions.versions(spark, root) == [0]
+    assert versions.read_newest(spark, root).count() == 2
+
+
 def test_latest_equals_batch_latest(spark, waves):
     lines, out = _two_waves(waves, lambda inbox, root: streaming.stream_latest(spark, inbox, f"{root}/latest", f"{root}/ckpt"))
     assert rows_of(out) == rows_of(latest_ratings(lines))

@@ -14,6 +14,9 @@ from curated_lake.session import run_dir
 
 DOCUMENTS = "documents"
 
+#: Texts that a worker holds as Python objects at once.
+BATCH_ROWS = 2048
+
 #: Maps A-Z to a-z and leaves every other byte of UTF-8 text alone.
 ASCII_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -43,8 +46,8 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
-def map_texts(df: DataFrame, function: Callable[[list, list[str]], dict[str, list]], columns: str, keep_id: bool = True) -> DataFrame:
-    """Apply `function(ids, texts) -> columns` to Arrow batches of an `id, text` table.
+def map_texts(df: DataFrame, function: Callable[[list, list[str]], dict[str, list]], columns: str, keep_id: bool = True, rows: int = BATCH_ROWS) -> DataFrame:
+    """Apply `function(ids, texts) -> columns` to batches of up to `rows` of an `id, text` table.
 
     `columns` names the result's columns as DDL; `id` comes before them, in the type it has
     in `df`, unless `keep_id` is false. A batch may give more or fewer rows than it has.
@@ -54,7 +57,7 @@ def map_texts(df: DataFrame, function: Callable[[list, list[str]], dict[str, lis
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, rows) for whole in batches for at in range(0, whole.num_rows, rows)):
             found = function(batch.column(0).to_pylist(), batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(found[f.name], type=f.type) for f in arrow_schema], schema=arrow_schema)
 

@@ -28,6 +28,8 @@ from curated_lake.llm.shingles import mix, shingle_sets
 KNOWN_FREQUENCIES = 1 << 20
 #: Ids sent to every task at most; beyond that they are joined by a shuffle.
 SENT_IDS = 1 << 20
+#: Members of a group of near copies that all others are compared with first.
+HEADS = 8
 #: Bits of a sketch at least; larger sets get about two for each element.
 SKETCH_BITS = 1024
 
@@ -46,7 +48,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
         often = times > 1
         return {"shingle": [None, *found[often].view(np.int64).tolist()], "n": [int(times.sum()), *times[often].tolist()]}
 
-    counted = map_texts(texts, count, "shingle long, n long", keep_id=False).groupBy("shingle").agg(F.sum("n").alias("n"))
+    counted = map_texts(texts, count, "shingle long, n long", keep_id=False, rows=1 << 30).groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counted.where("shingle is null or n > 4").orderBy(F.col("shingle").isNotNull(), F.desc("n"), "shingle").limit(KNOWN_FREQUENCIES).toPandas()
     total = int(rows["n"].iloc[0]) if len(rows) else 0
     rows = rows.iloc[1:].astype("int64").sort_values("shingle")
@@ -183,7 +185,10 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lists = stored(entries.join(shared, "key"), path("lists"))
 
     # First every member of a list is compared with the head of the list.
-    heads = lists.groupBy("key").agg(F.min(F.struct("id", "n", "at")).alias("head"))
+    # The keys of a group of copies agree on a few heads between them, so each copy meets
+    # several others and is seldom left over for the comparisons below.
+    draw = F.xxhash64("id", F.pmod("key", F.lit(HEADS))).alias("draw")
+    heads = lists.groupBy("key").agg(F.min(F.struct(draw, "id", "n", "at")).alias("head"))
     head = lists.join(heads, "key").where((F.col("id") != F.col("head.id")) & may_be_similar(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
     links = stored(similar(texts, signed, head.select(F.col("head.id").alias("u"), F.col("id").alias("v")), path("heads")), path("head-links"))
     grouped = components(links, lambda part: path(f"first-{part}"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curated_lake.llm.common import DOCUMENTS, id_and_text, read_table
-from curated_lake.llm.spans import count_of, find_spans, listed, tagged
+from curated_lake.llm.spans import count_of, find_spans, listed
 
 # A match starts where its run of characters starts, or where the last match ended; saying
 # so keeps the search linear in long runs. No longer match is lost by possessive repeats.

@@ -29,8 +29,6 @@ from curated_lake.plans.films import (
     curated_movies,
     genre_bridge,
     merged_rows,
-    read_bridge,
-    read_curated,
     write_bridge,
     write_curated,
 )

@@ -18,7 +18,6 @@ from curated_lake.operators.cleaning import column_positions, drop_incomplete
 from curated_lake.plans.common import BASICS_COLUMNS, EXPECTED_COLUMNS, delivered, raw
 from curated_lake.plans.films import (
     RATING_REQUIRED,
-    REQUIRED,
     TITLE_REQUIRED,
     genre_bridge,
     merged_rows,

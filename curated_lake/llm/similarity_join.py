@@ -49,9 +49,10 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
         return {"shingle": [None, *found[often].view(np.int64).tolist()], "n": [int(times.sum()), *times[often].tolist()]}
 
     counted = map_texts(texts, count, "shingle long, n long", keep_id=False, rows=1 << 30).groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counted.where("shingle is null or n > 4").orderBy(F.col("shingle").isNotNull(), F.desc("n"), "shingle").limit(KNOWN_FREQUENCIES).toPandas()
-    total = int(rows["n"].iloc[0]) if len(rows) else 0
-    rows = rows.iloc[1:].astype("int64").sort_values("shingle")
+    rows = counted.where("shingle is null or n > 4").orderBy(F.col("shingle").isNotNull(), F.desc("n"), "shingle").limit(KNOWN_FREQUENCIES).toArrow()
+    total = rows["n"][0].as_py() if len(rows) else 0
+    # Beside the null of the total, shingles would become floats and lose their last digits.
+    rows = rows.slice(1).sort_by("shingle")
     times = rows["n"].to_numpy()
     # Frequent shingles come last in their sets, where few are looked up.
     mean_list = 1 + float(np.minimum(times, 64).sum()) / max(1, total)

@@ -5,13 +5,16 @@ samples. Repeated curated rows count each time unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curated_lake.functions.parsing import title_key
+from curated_lake.functions.parsing import NO_VALUE, parse_int, parse_rating, title_key
 from curated_lake.operators.profile import approx_quantiles, describe
 from curated_lake.operators.topk import top_k, top_k_per_group
-from curated_lake.plans.films import curated_movies, merged_from_sources
+from curated_lake.plans.common import raw
+from curated_lake.plans.films import MOVIE_TYPE, curated_movies, merged_from_sources
+from curated_lake.session import run_dir
+from curated_lake.sources.tables import TITLE_BASICS, TITLE_RATINGS
 
 MOST_VOTED_COUNT = 100
 # Fences lie this many interquartile ranges beyond the quartiles.
@@ -23,6 +26,8 @@ SAMPLE_SEED = 20260101
 RUNTIME_QUARTILE_RANK_ERROR = 0.01
 VOTE_QUANTILE_RANK_ERROR = 0.001
 VOTE_PERCENTILES = [0.5, 0.9, 0.99, 0.999]
+# Of several title lines of a movie, the first in this order goes into the master table.
+MASTER_TITLE_ORDER = ["primarytitle", "originaltitle", "isadult", "startyear", "runtimeminutes", "genres"]
 
 
 def _curated(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,3 +168,55 @@ def sample_movies(curated: DataFrame, fraction: float = SAMPLE_FRACTION, seed: i
 def sample_curated_movies(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable one-percent sample of the curated rows."""
     return sample_movies(_curated(spark, source_dir))
+
+
+def repaired(c: str) -> Column:
+    """An id, type or genre without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
+def movie_master(basics_raw: DataFrame, ratings_raw: DataFrame) -> DataFrame:
+    """One row per movie, from its best complete title line and ratings line.
+
+    Ids and types are repaired before they are compared, and a decimal comma in a rating is
+    read as a point. The ratings line with the most votes counts, then the best rated one;
+    the title line that sorts first counts, nulls last. Both are picked by a grouped
+    minimum or maximum, combined before the shuffle, so a title on many lines stays cheap.
+    """
+    ratings = (
+        ratings_raw.select(
+            repaired("tconst").alias("tconst"),
+            parse_int("numvotes").alias("numvotes"),
+            parse_rating(F.translate("averagerating", ",", ".")).alias("averagerating"),
+        )
+        .dropna()
+        .groupBy("tconst")
+        .agg(F.max(F.struct("numvotes", "averagerating")).alias("rating"))
+    )
+    texts = {"primarytitle", "originaltitle", "genres"}
+    values = [F.col(c) if c in texts else parse_int(c).alias(c) for c in MASTER_TITLE_ORDER]
+    lines = (
+        basics_raw.where(repaired("titletype") == MOVIE_TYPE)
+        .select(repaired("tconst").alias("tconst"), *values)
+        .dropna(subset=["startyear", "runtimeminutes"])
+    )
+    # A null sorts first in a struct, so each value follows a flag that puts nulls last.
+    ordered = [part for c in MASTER_TITLE_ORDER for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    titles = lines.groupBy("tconst").agg(F.min(F.struct(*ordered)).alias("title"))
+    tokens = F.transform(F.split("title.genres", ","), lambda t: F.lower(F.regexp_replace(t, r"^\s+|\s+$", "")))
+    genres = F.array_sort(F.array_distinct(F.filter(tokens, lambda t: (t != "") & (t != NO_VALUE.lower()))))
+    return titles.join(ratings, "tconst").select(
+        "tconst",
+        *[f"title.{c}" for c in MASTER_TITLE_ORDER if c != "genres"],
+        "rating.averagerating",
+        "rating.numvotes",
+        F.coalesce(genres, F.array().cast("array<string>")).alias("genres"),
+    )
+
+
+def build_movie_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the master table, one repaired row per movie, to the curated zone."""
+    path = f"{run_dir(spark, 'curated')}/movie_master"
+    master = movie_master(raw(spark, source_dir, TITLE_BASICS), raw(spark, source_dir, TITLE_RATINGS))
+    master.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -211,7 +211,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     pairs = across.select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"))
     more = similar(texts, signed, pairs, path("others"))
-    grouped = components(links.unionAll(more), lambda part: path(f"second-{part}"))
+    known = grouped.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    grouped = components(known.unionAll(more), lambda part: path(f"second-{part}"))
 
     smallest = signed.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("smallest"))
     found = smallest.join(grouped, F.col("smallest") == F.col("node"), "left").select("digest", F.coalesce("component", "smallest").alias("component"))

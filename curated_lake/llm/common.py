@@ -60,5 +60,7 @@ def map_texts(df: DataFrame, function: Callable[[list, list[str]], dict[str, lis
         for batch in (whole.slice(at, rows) for whole in batches for at in range(0, whole.num_rows, rows)):
             found = function(batch.column(0).to_pylist(), batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(found[f.name], type=f.type) for f in arrow_schema], schema=arrow_schema)
+        # The worker stays for other tasks, so it gives back what this one has freed.
+        pa.default_memory_pool().release_unused()
 
     return df.select("id", "text").mapInArrow(run, schema)

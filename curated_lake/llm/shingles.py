@@ -10,7 +10,7 @@ from curated_lake.llm.common import ASCII_LOWER
 
 WORDS = 5
 #: Bytes of text hashed together; the arrays take some fifty times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _random = np.random.default_rng(20_240_229)
 _BYTE = _random.integers(1, 2**63, size=256, dtype=np.uint64)

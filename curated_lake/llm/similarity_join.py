@@ -43,10 +43,12 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Frequent shingles, their frequencies, and the mean list that an element is in."""
 
     def count(ids: list, texts: list[str]) -> dict[str, list]:
-        sets = list(shingle_sets(texts))
-        found, times = np.unique(np.concatenate(sets) if sets else np.zeros(0, dtype=np.uint64), return_counts=True)
-        often = times > 1
-        return {"shingle": [None, *found[often].view(np.int64).tolist()], "n": [int(times.sum()), *times[often].tolist()]}
+        every = np.concatenate([np.zeros(0, dtype=np.uint64), *shingle_sets(texts)])
+        every.sort()
+        # A run of equal neighbours is a shingle met more than once.
+        edges = np.diff(np.concatenate([[False], every[1:] == every[:-1], [False]]).view(np.int8))
+        first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        return {"shingle": [None, *every[first].view(np.int64).tolist()], "n": [len(every), *(last - first + 1).tolist()]}
 
     counted = map_texts(texts, count, "shingle long, n long", keep_id=False, rows=1 << 30).groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counted.where("shingle is null or n > 4").orderBy(F.col("shingle").isNotNull(), F.desc("n"), "shingle").limit(KNOWN_FREQUENCIES).toArrow()

@@ -121,34 +121,46 @@ def refresh_curated(curated: DataFrame, basics_raw: DataFrame, merged_ratings: D
     Rows of untouched titles are kept as stored; the touched titles' rows are rebuilt from
     their title lines and their merged ratings. `touched` holds distinct tconst values.
     """
-    keep = curated.join(touched, "tconst", "left_anti")
-    basics_touched = basics_raw.join(touched, "tconst", "left_semi")
-    ratings_touched = merged_ratings.join(touched, "tconst", "left_semi")
-    rebuilt = curated_movies(refreshed_merged_rows(basics_touched, ratings_touched))
-    return keep.select(*CURATED_COLUMNS).unionByName(rebuilt)
+    rebuilt = curated_movies(rebuilt_rows(basics_raw, merged_ratings, touched))
+    return replace_titles(curated.select(*CURATED_COLUMNS), rebuilt, touched)
+
+
+def rebuilt_rows(basics_raw: DataFrame, merged_ratings: DataFrame, touched: DataFrame) -> DataFrame:
+    """Merged rows of the touched titles only, from their title lines and merged ratings."""
+    return refreshed_merged_rows(
+        basics_raw.join(touched, "tconst", "left_semi"), merged_ratings.join(touched, "tconst", "left_semi")
+    )
+
+
+def replace_titles(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame) -> DataFrame:
+    """`stored` with the rows of the touched titles replaced by `rebuilt`."""
+    return stored.join(touched, "tconst", "left_anti").unionByName(rebuilt)
 
 
 def refresh_curated_with_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The curated movie table after applying the deliveries, updated in place: the stored
     table's rows of delivered titles are rebuilt, every other row is kept as stored, and
-    the genre bridge is rebuilt for the same titles."""
-    basics = raw(spark, source_dir, TITLE_BASICS)
+    the genre bridge is rebuilt for the same titles.
+
+    The merged rows of each version are written once, and both tables are derived from
+    them, so each version joins titles and ratings once."""
     folder = run_dir(spark, "refresh")
-    merged = merged_from_sources(spark, source_dir)
-    curated_movies(merged).write.mode("overwrite").parquet(f"{folder}/curated_v0")
-    genre_bridge(merged).write.mode("overwrite").parquet(f"{folder}/bridge_v0")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    merged = written(merged_from_sources(spark, source_dir), "merged_v0")
+    curated = written(curated_movies(merged), "curated_v0")
+    bridge = written(genre_bridge(merged), "bridge_v0")
+
     deliveries = delivered(spark, source_dir, RATING_DELIVERIES)
     ratings = merge_deliveries(ratings_table(delivered(spark, source_dir, TITLE_RATINGS)), deliveries)
-    ratings.write.mode("overwrite").parquet(f"{folder}/ratings_v1")
-    ratings = spark.read.parquet(f"{folder}/ratings_v1")
-    touched = deliveries.select("tconst").distinct()
-    stored = spark.read.parquet(f"{folder}/curated_v0")
-    refresh_curated(stored, basics, ratings, touched).write.mode("overwrite").parquet(f"{folder}/curated_v1")
-    refreshed = spark.read.parquet(f"{folder}/curated_v1")
-    bridge = spark.read.parquet(f"{folder}/bridge_v0")
-    rebuilt_pairs = genre_bridge(refreshed_merged_rows(basics.join(touched, "tconst", "left_semi"), ratings.join(touched, "tconst", "left_semi")))
-    bridge.join(touched, "tconst", "left_anti").unionByName(rebuilt_pairs).write.mode("overwrite").parquet(f"{folder}/bridge_v1")
-    return refreshed
+    ratings = written(ratings, "ratings_v1")
+    touched = written(deliveries.select("tconst").distinct(), "touched_v1")
+    rebuilt = written(rebuilt_rows(raw(spark, source_dir, TITLE_BASICS), ratings, touched), "rebuilt_v1")
+    written(replace_titles(bridge, genre_bridge(rebuilt), touched), "bridge_v1")
+    return written(replace_titles(curated, curated_movies(rebuilt), touched), "curated_v1")
 
 
 # --- history --------------------------------------------------------------------------
@@ -360,27 +372,18 @@ def refresh_reports_with_deliveries(spark: SparkSession, source_dir: str) -> Dat
 def change_set(before: DataFrame, after: DataFrame) -> DataFrame:
     """Ids whose multiset of curated rows differs, as added, removed or updated.
 
-    Rows are counted per distinct whole row on each side and the counts compared with a
-    null-safe full join; only ids with a difference are then classified.
+    Each distinct whole row is counted on both sides at once, and an id differs if any of
+    its rows does, so neither side is read twice and no join is needed.
     """
-    cols = CURATED_COLUMNS
-    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
-    a = after.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
-    cond = [b[c].eqNullSafe(a[c]) for c in cols]
-    diff = (
-        b.join(a, cond, "full")
-        .select(F.coalesce(b["tconst"], a["tconst"]).alias("tconst"), F.coalesce("_nb", F.lit(0)).alias("_nb"), F.coalesce("_na", F.lit(0)).alias("_na"))
-        .where(F.col("_nb") != F.col("_na"))
-        .select("tconst")
-        .distinct()
+    sides = before.select(*CURATED_COLUMNS, F.lit(1).alias("old"), F.lit(0).alias("new")).unionAll(
+        after.select(*CURATED_COLUMNS, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    per_row = sides.groupBy(*CURATED_COLUMNS).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    per_title = per_row.groupBy("tconst").agg(
+        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"), F.max(F.col("old") != F.col("new")).alias("differs")
     )
-    counts_before = before.groupBy("tconst").agg(F.count(F.lit(1)).cast("bigint").alias("rows_before"))
-    counts_after = after.groupBy("tconst").agg(F.count(F.lit(1)).cast("bigint").alias("rows_after"))
-    out = diff.join(counts_before, "tconst", "left").join(counts_after, "tconst", "left")
-    rb = F.coalesce("rows_before", F.lit(0)).cast("bigint")
-    ra = F.coalesce("rows_after", F.lit(0)).cast("bigint")
-    change = F.when(rb == 0, "added").when(ra == 0, "removed").otherwise("updated")
-    return out.select("tconst", change.alias("change"), rb.alias("rows_before"), ra.alias("rows_after"))
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("updated")
+    return per_title.where("differs").select("tconst", change.alias("change"), "rows_before", "rows_after")
 
 
 def curated_change_set(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -144,6 +144,8 @@ def runtime_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_film_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the three reports and return them as (report, label, value) rows."""
-    merged = merged_from_sources(spark, source_dir)
-    return read_reports(spark, write_reports(spark, merged, run_dir(spark, "reports")))
+    """Write the three reports and return them as (report, label, value) rows; the merged
+    rows are written first, so the title-rating join runs once."""
+    folder = run_dir(spark, "reports")
+    merged_from_sources(spark, source_dir).write.mode("overwrite").parquet(f"{folder}/merged")
+    return read_reports(spark, write_reports(spark, spark.read.parquet(f"{folder}/merged"), folder))

@@ -19,7 +19,21 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+#: Countries by the number of characters in their account numbers, blanks not counted.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+# The match is only the country and check digits; group 1 looks ahead over the whole number.
+# A number that fails its check so hides none that starts inside it.
+IBAN = (
+    r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?=("
+    + "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
+    + r")(?![A-Za-z0-9]))[A-Z]{2}[0-9]{2}"
+)
 SOCIAL_SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 OCTET = r"^0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\.0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})){3}$"
@@ -59,6 +73,13 @@ def passes_mod_97(account: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda rest, v: F.when(v > 9, rest * 100 + v).otherwise(rest * 10 + v) % 97) == 1
 
 
+def find_accounts(text: Column) -> Column:
+    """Bank account numbers of their country's length that pass the mod-97 check."""
+    whole = F.transform(find_spans(text, IBAN, 1), lambda s: F.struct(
+        s["start"].alias("start"), (s["start"] + F.length(s["part"])).alias("end"), s["part"].alias("found")))
+    return F.filter(whole, lambda s: passes_mod_97(s["found"]))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data in each text: `id, known, spans`, ordered by kind, then position.
 
@@ -73,7 +94,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "ip": F.filter(find_spans(text, IP), lambda s: s["found"].rlike(OCTET)),
         "card": F.filter(find_spans(text, CARD), lambda s: F.when(length(s).between(16, 19), passes_luhn(digits(s["found"]))).otherwise(F.lit(False))),
         "phone": F.filter(find_spans(text, PHONE), lambda s: length(s).between(8, 15)),
-        "iban": F.filter(find_spans(text, IBAN), lambda s: passes_mod_97(s["found"])),
+        "iban": find_accounts(text),
         "ssn": find_spans(text, SOCIAL_SECURITY),
     }
     found = id_and_text(docs, id_col, text_col).select("id", "text", *[spans.alias(kind) for kind, spans in proposed.items()])

@@ -2,8 +2,8 @@
 
 Strings that could be keys are scored by the Shannon entropy of a window that slides over
 them. The counts of the window's characters are updated for the one character that enters
-and the one that leaves. Each character class has its own threshold, and an allow list
-suppresses strings known to be harmless.
+and the one that leaves. Each character class and length has its own threshold, and an allow
+list suppresses strings known to be harmless.
 """
 
 from __future__ import annotations
@@ -18,12 +18,21 @@ ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_KEY = r"[0-9a-f]{24,}"
 
-#: A whole run of key characters, at least 20, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: A whole run of key characters, at least 20.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 
-#: Per character class, the entropy in bits per character from which a window is suspicious.
-HEX_BITS, ONE_CASE_BITS, MIXED_BITS = 2.9, 3.6, 3.8
+#: Patterns of the character classes, the first that fits counts, and per least length the
+#: entropy in bits per character that all but about 4 in 1000 random keys of the class reach
+#: in some window. Longer keys have more windows, so their best one reaches more.
+LENGTHS = (20, 22, 24, 28, 32, 40)
+BITS = (
+    (r"^([0-9a-f]+|[0-9A-F]+)$", (2.80, 2.90, 2.94, 3.04, 3.10, 3.20)),
+    (r"^([^A-Z0-9]+|[^a-z0-9]+)$", (3.13, 3.22, 3.28, 3.38, 3.44, 3.54)),
+    (r"^([^A-Z]+|[^a-z]+)$", (3.32, 3.40, 3.44, 3.54, 3.62, 3.72)),
+    (r"^[^0-9]+$", (3.52, 3.58, 3.62, 3.68, 3.78, 3.88)),
+    (r"", (3.58, 3.64, 3.68, 3.78, 3.82, 3.92)),
+)
 
 #: Strings that are random by design and secret to nobody, or only placeholders.
 ALLOWED = (
@@ -62,12 +71,13 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
 
 
 def is_random(text: Column) -> Column:
-    """Whether a candidate's entropy passes the threshold of its character class."""
-    threshold = (
-        F.when(text.rlike(r"^([0-9a-f]+|[0-9A-F]+)$"), F.lit(HEX_BITS))
-        .when(text.rlike(r"^([^A-Z]+|[^a-z]+)$"), F.lit(ONE_CASE_BITS))
-        .otherwise(F.lit(MIXED_BITS))
-    )
+    """Whether a candidate's entropy passes the threshold of its character class and length."""
+    threshold = F.lit(None).cast("double")
+    for pattern, bits in reversed(BITS):
+        bound = F.lit(bits[0])
+        for length, more in zip(LENGTHS[1:], bits[1:], strict=True):
+            bound = F.when(F.length(text) >= length, F.lit(more)).otherwise(bound)
+        threshold = F.when(text.rlike(pattern), bound).otherwise(threshold)
     return peak_entropy(text) >= threshold
 
 

@@ -6,6 +6,8 @@ system that executors read from, so they work for HDFS, object stores and local
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,43 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Sizes of all files inside a path by their place below it; empty when the path is absent."""
+    fs, hpath = _fs_and_path(spark, path)
+    found = {}
+    if fs.exists(hpath):
+        root, files = fs.makeQualified(hpath).toString().rstrip("/") + "/", fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            found[status.getPath().toString().removeprefix(root)] = status.getLen()
+    return found
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a place that does not exist yet, making its parent."""
+    fs, new = _fs_and_path(spark, target)
+    old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise FileExistsError(f"{source} cannot be moved to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is either whole or not there; an existing one is an error."""
+    temporary = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+    fs, hpath = _fs_and_path(spark, temporary)
+    stream = fs.create(hpath, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    move(spark, temporary, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

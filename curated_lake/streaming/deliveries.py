@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curated_lake.functions.parsing import parse_int, parse_rating
-from curated_lake.plans.deliveries import DELIVERY_COLUMNS, is_late, merge_deliveries, refresh_curated
+from curated_lake.plans.deliveries import DELIVERY_COLUMNS, is_late
+from curated_lake.plans.store_refresh import apply_deliveries, create_store
 from curated_lake.sources.files import path_exists
+from curated_lake.sources.title_store import TitleStore
 from curated_lake.streaming import versions
 
 DELIVERY_SCHEMA = T.StructType([
@@ -181,40 +183,24 @@ def stream_refresh(
     spark: SparkSession,
     inbox: str,
     basics_raw: DataFrame,
-    initial_ratings: DataFrame,
-    initial_curated: DataFrame,
-    store_root: str,
+    ratings: DataFrame,
+    store_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Apply streamed deliveries to the stored ratings and curated tables batch by batch.
+    """Apply streamed deliveries to a stored curated table batch by batch.
 
-    Each batch merges its lines into the newest ratings version (newer line wins by
-    deliveryDate, then landedAt) and rebuilds the curated rows of the titles it touches;
-    both tables are written as that batch's version. `initial_*` seed the first version.
+    The store is made from the titles and the ratings file if it is not there yet. A batch
+    writes the titles it changes and notes its number in the same commit, so a batch that
+    is replayed after a stop is left out if it counted already. Returns the curated movies.
     """
-    ratings_root, curated_root = f"{store_root}/ratings", f"{store_root}/curated"
-    if not versions.versions(spark, ratings_root):
-        versions.write_version(initial_ratings, ratings_root, versions.INITIAL_VERSION)
-    if not versions.versions(spark, curated_root):
-        versions.write_version(initial_curated, curated_root, versions.INITIAL_VERSION)
+    store = TitleStore(spark, store_path)
+    if store.head().version < 0:
+        create_store(spark, store_path, basics_raw, ratings)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            refresh(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        ratings = merge_deliveries(spark.read.parquet(versions.newest_below(spark, ratings_root, batch_id)), batch)
-        versions.write_version(ratings, ratings_root, batch_id)
-        ratings = spark.read.parquet(versions.version_path(ratings_root, batch_id))
-        touched = batch.select("tconst").distinct()
-        curated = spark.read.parquet(versions.newest_below(spark, curated_root, batch_id))
-        versions.write_version(refresh_curated(curated, basics_raw, ratings, touched), curated_root, batch_id)
+        if batch_id > store.head().note.get("batch", -1):
+            apply_deliveries(store, batch, basics_raw, {"batch": batch_id})
 
     _run(delivery_stream(spark, inbox, files_per_batch).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    return versions.read_newest(spark, curated_root)
+    return store.read("movies")

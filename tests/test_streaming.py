@@ -13,6 +13,7 @@ import tempfile
 import pytest
 
 from curated_lake import streaming
+from curated_lake.plans.compaction import compact_landing
 from curated_lake.plans.deliveries import latest_ratings
 from curated_lake.streaming import versions
 from tests.conftest import rows_of
@@ -57,6 +58,17 @@ def test_land_keeps_lines_of_a_file_that_arrives_last(spark, waves):
     assert rows_of(out) == rows_of(lines.distinct())
 
 
+def test_landing_goes_on_after_its_files_were_merged(spark, waves):
+    def land_and_merge(inbox, root):
+        landed = streaming.stream_land(spark, inbox, f"{root}/landing", f"{root}/ckpt")
+        compact_landing(spark, f"{root}/landing")
+        return spark.read.parquet(f"{root}/landing").select(landed.columns)
+
+    lines, out = _two_waves(waves, land_and_merge)
+    assert rows_of(out) == rows_of(lines.distinct())
+    assert len(out.inputFiles()) == lines.select("deliveryDate").distinct().count()
+
+
 def test_versions_whose_write_was_stopped_do_not_count(spark, tmp_path):
     root = f"file://{tmp_path}/table"
     versions.write_version(spark.range(2), root, 0)

@@ -73,11 +73,12 @@ def largest_light(mean_list: float) -> int:
 
 
 def signatures(texts: DataFrame) -> DataFrame:
-    """`id, n, digest, elements, pairs` per text: what it is looked up by.
+    """`id, n, digest, elements, pairs, sketch, brief` per text: what it is looked up by.
 
     `elements` are the rarest ones, rarest first; `pairs` are hashed pairs of them. Each bit
     of `sketch` is the parity of the elements that fall on it, so common elements cancel
-    out and two sets differ in at least as many elements as their sketches do in bits.
+    out and two sets differ in at least as many elements as their sketches do in bits. `brief`
+    is the sketch folded to the least length.
     """
     shingles, times, mean_list = common_shingles(texts)
     sent = texts.sparkSession.sparkContext.broadcast((shingles, times))
@@ -86,7 +87,7 @@ def signatures(texts: DataFrame) -> DataFrame:
 
     def sign(ids: list, texts: list[str]) -> dict[str, list]:
         known, frequency = sent.value
-        out: dict[str, list] = {"id": ids, "n": [], "digest": [], "elements": [], "pairs": [], "sketch": []}
+        out: dict[str, list] = {"id": ids, "n": [], "digest": [], "elements": [], "pairs": [], "sketch": [], "brief": []}
         for found in shingle_sets(texts):
             n, keys = len(found), found.view(np.int64)
             often = np.zeros(n, dtype=np.int64)
@@ -98,6 +99,8 @@ def signatures(texts: DataFrame) -> DataFrame:
             pairs = np.zeros(0, dtype=np.uint64)
             if 1 < n <= light:
                 a, b = np.triu_indices(min(n, paired), 1)
+                rarest_first = np.argsort(a + b, kind="stable")
+                a, b = a[rarest_first], b[rarest_first]
                 pairs = mix(rarest[a] * np.uint64(3) + mix(rarest[b]))
             out["n"].append(n)
             out["digest"].append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
@@ -107,9 +110,11 @@ def signatures(texts: DataFrame) -> DataFrame:
             bits = max(SKETCH_BITS, 1 << n.bit_length())
             odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2
             out["sketch"].append(np.packbits(odd.astype(np.uint8)).view(np.int64).tolist())
+            brief = odd.reshape(-1, SKETCH_BITS).sum(axis=0) % 2
+            out["brief"].append(np.packbits(brief.astype(np.uint8)).view(np.int64).tolist())
         return out
 
-    return map_texts(texts, sign, "n long, digest binary, elements array<long>, pairs array<long>, sketch array<long>")
+    return map_texts(texts, sign, "n long, digest binary, elements array<long>, pairs array<long>, sketch array<long>, brief array<long>")
 
 
 def may_be_similar(n: Column, at: Column, m: Column, other_at: Column) -> Column:
@@ -121,6 +126,10 @@ def may_be_similar(n: Column, at: Column, m: Column, other_at: Column) -> Column
     return (5 * F.least(n, m) >= 4 * F.greatest(n, m)) & (9 * F.least(n - at, m - other_at) >= 4 * (n + m))
 
 
+def differing_bits(sketch: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(sketch, other, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)
+
+
 def folded(sketch: Column, other: Column) -> Column:
     """The sketch with its halves laid over each other if it is longer than the other.
 
@@ -137,12 +146,11 @@ def similar(texts: DataFrame, signed: DataFrame, pairs: DataFrame, path: str) ->
     Sketches rule out most pairs; whole sets are compared for the rest.
     """
     left, right = folded(F.col("left.sketch"), F.col("right.sketch")), folded(F.col("right.sketch"), F.col("left.sketch"))
-    differing = F.aggregate(F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)
     pairs = (
         pairs.distinct()
         .join(signed.select("id", "n", "sketch").alias("left"), F.col("u") == F.col("left.id"))
         .join(signed.select("id", "n", "sketch").alias("right"), F.col("v") == F.col("right.id"))
-        .where(9 * differing <= F.col("left.n") + F.col("right.n"))
+        .where(9 * differing_bits(left, right) <= F.col("left.n") + F.col("right.n"))
         .select("u", "v")
     )
     pairs = stored(pairs, path + "-candidates")
@@ -180,18 +188,19 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Documents with equal sets are looked up once, by the smallest of their ids.
     unique = signed.where("n > 0 and id is not null").groupBy("digest").agg(F.min_by(F.struct("id", "n", "elements", "pairs"), "id").alias("x"))
     looked_up = F.concat(
-        F.transform("x.elements", lambda e, at: F.struct(e.alias("key"), at.cast("long").alias("at"))),
-        F.transform("x.pairs", lambda e: F.struct(e.alias("key"), F.lit(0).cast("long").alias("at"))),
+        F.transform("x.elements", lambda e, at: F.struct(e.alias("key"), at.cast("long").alias("at"), at.cast("long").alias("rarer"))),
+        F.transform("x.pairs", lambda e, at: F.struct(e.alias("key"), F.lit(0).cast("long").alias("at"), at.cast("long").alias("rarer"))),
     )
-    entries = unique.select("x.id", "x.n", F.explode(looked_up).alias("e")).select("e.key", "id", "n", "e.at")
+    entries = unique.select("x.id", "x.n", F.explode(looked_up).alias("e")).select("e.key", "id", "n", "e.at", "e.rarer")
     shared = entries.groupBy("key").agg(F.count("*").alias("length")).where("length > 1").select("key")
     lists = stored(entries.join(shared, "key"), path("lists"))
 
-    # First every member of a list is compared with the head of the list.
-    # The keys of a group of copies agree on a few heads between them, so each copy meets
-    # several others and is seldom left over for the comparisons below.
+    # First every member of a list is compared with the head of the list. What an edited copy
+    # has alone is rarer than what it shares, so the member with the fewest rarer elements is
+    # the original, or the copy nearest to it and to all others. Among equals, the keys of a
+    # group agree on a few heads, so each copy meets several and is seldom left over below.
     draw = F.xxhash64("id", F.pmod("key", F.lit(HEADS))).alias("draw")
-    heads = lists.groupBy("key").agg(F.min(F.struct(draw, "id", "n", "at")).alias("head"))
+    heads = lists.groupBy("key").agg(F.min(F.struct("rarer", draw, "id", "n", "at")).alias("head"))
     head = lists.join(heads, "key").where((F.col("id") != F.col("head.id")) & may_be_similar(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
     links = stored(similar(texts, signed, head.select(F.col("head.id").alias("u"), F.col("id").alias("v")), path("heads")), path("head-links"))
     grouped = components(links, lambda part: path(f"first-{part}"))
@@ -204,12 +213,15 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         members.groupBy("key", "part").agg(F.count("*").alias("size"))
         .groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "part"))["part"].alias("main")).where("parts > 1")
     )
-    mixed = stored(members.join(mixed.select("key", "main"), "key"), path("mixed"))
+    # Sketches of one length for all sets rule most pairs out within the join, so that only
+    # likely ones leave it.
+    mixed = stored(members.join(mixed.select("key", "main"), "key").join(signed.select("id", "brief"), "id"), path("mixed"))
     a, b = mixed.where("part != main").alias("a"), mixed.alias("b")
     across = a.join(b, "key").where(
         (F.col("a.part") != F.col("b.part"))
         & ((F.col("b.part") == F.col("b.main")) | (F.col("a.id") < F.col("b.id")))
         & may_be_similar(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"))
+        & (9 * differing_bits(F.col("a.brief"), F.col("b.brief")) <= F.col("a.n") + F.col("b.n"))
     )
     pairs = across.select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"))
     more = similar(texts, signed, pairs, path("others"))

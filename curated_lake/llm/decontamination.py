@@ -3,18 +3,23 @@
 Every run of ten words of a benchmark item is a test string. A table of shifts, keyed by
 blocks of two words, tells how far the search may jump from a position without missing a
 test string; where it may not jump, the test strings that end in that block are looked up
-by it and compared word by word.
+by it and compared word by word. Words are held as 64-bit hashes, so that the tables stay
+small and many places are tested at once.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curated_lake.llm.common import ASCII_LOWER, DOCUMENTS, id_and_text, map_texts, read_table
+from curated_lake.llm.common import ASCII_LOWER, DOCUMENTS, id_and_text, map_texts, read_table, stored, workspace
+from curated_lake.llm.shingles import SLICE_BYTES, hash_words, mix
 
 WINDOW = 10
 BLOCK = 2
@@ -25,50 +30,108 @@ PART_BYTES = 8 << 20
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in ASCII_LOWER)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Runs of ASCII letters and digits and of non-ASCII characters, A-Z lower-cased."""
-    return (text or "").encode().translate(WORD_BYTES).split()
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of all texts in a row, and where each text begins and ends.
+
+    Words are runs of ASCII letters and digits and of non-ASCII characters, A-Z lower-cased.
+    """
+    data = [(text or "").encode().translate(WORD_BYTES) for text in texts]
+    starts, words = hash_words(np.frombuffer(b" ".join(data), dtype=np.uint8))
+    return words, np.searchsorted(starts, np.cumsum([0, *(len(d) + 1 for d in data)]))
+
+
+def expand(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`count[i]` numbers from `first[i]` on for every i, and the i that each belongs to."""
+    owner = np.repeat(np.arange(len(first)), count)
+    before = np.cumsum(count) - count
+    return first[owner] + np.arange(len(owner)) - before[owner], owner
 
 
 class TestStrings:
-    """Search tables for test strings of one length."""
+    """Search tables for the test strings of one length in a row of hashed words."""
 
-    def __init__(self, length: int):
-        self.length, self.block = length, min(BLOCK, length)
+    def __init__(self, length: int, words: np.ndarray, begins: np.ndarray, ends: np.ndarray, items: np.ndarray):
+        self.length, self.block, self.words = length, min(BLOCK, length), words
         self.jump = length - self.block + 1
-        self.shift: dict[tuple, int] = {}
-        self.ending: dict[tuple, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
-
-    def add(self, words: tuple, item: str) -> None:
-        for end in range(self.block, self.length + 1):
-            key = words[end - self.block : end]
-            self.shift[key] = min(self.shift.get(key, self.jump), self.length - end)
-        self.ending[words[-self.block :]][words].add(item)
-
-    def search(self, words: list[bytes]) -> list[tuple[int, int, set[str]]]:
-        """(start, end, items) of every occurrence, by start."""
-        found, end, n, block, length = [], self.length, len(words), self.block, self.length
-        shift, jump = self.shift.get, self.jump
-        while end <= n:
-            key = tuple(words[end - block : end])
-            step = shift(key, jump)
-            if not step:
-                step = 1
-                items = self.ending[key].get(tuple(words[end - length : end])) if key in self.ending else None
-                if items:
-                    found.append((end - length, end, items))
-            end += step
-        return found
-
-
-def compile_items(items: list[tuple[str, str | None]]) -> list[TestStrings]:
-    tables: dict[int, TestStrings] = {}
-    for item, text in items:
-        words = tuple(words_of(text))
-        length = min(WINDOW, len(words))
-        for start in range(len(words) - length + 1 if length else 0):
-            tables.setdefault(length, TestStrings(length)).add(words[start : start + length], item)
-    return list(tables.values())
+        starts, owner = expand(begins, ends - begins - length + 1)
+        keys = self.key(words, starts, length)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.starts, self.items = keys[order], starts[order], items[owner][order]
+        # How far a block lies, at least, before the end of a test string that holds it.
+        block_ends, owner = expand(begins + self.block, ends - begins - self.block + 1)
+        shifts = np.maximum(0, begins[owner] + length - block_ends)
+        blocks = self.key(words, block_ends - self.block, self.block)
+        order = np.lexsort((shifts, blocks))
+        blocks, first = np.unique(blocks[order], return_index=True)
+        self.blocks, self.shifts = blocks, shifts[order][first].astype(np.uint8)
+
+    @staticmethod
+    def key(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        total = np.zeros(len(starts), dtype=np.uint64)
+        for k in range(length):
+            total = total * np.uint64(0x9E3779B97F4A7C15) + words[starts + k]
+        return mix(total)
+
+    def shift(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The shift of the block before each end; the whole jump where no string holds it."""
+        blocks = self.key(words, ends - self.block, self.block)
+        at = np.minimum(np.searchsorted(self.blocks, blocks), len(self.blocks) - 1)
+        return np.where(self.blocks[at] == blocks, self.shifts[at].astype(np.int64), self.jump)
+
+    def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each occurrence starts, and the item it is from."""
+        # Each occurrence ends less than a jump behind exactly one of these places.
+        places = np.arange(self.block, len(words) + 1, self.jump)
+        shifts = self.shift(words, places)
+        ends, _ = expand(places + shifts, self.jump - shifts)
+        ends = ends[(ends >= self.length) & (ends <= len(words))]
+        ends = ends[self.shift(words, ends) == 0]
+        keys = self.key(words, ends - self.length, self.length)
+        first, last = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
+        entry, place = expand(first, last - first)
+        found = ends[place] - self.length
+        same = np.ones(len(found), dtype=bool)
+        for k in range(self.length):
+            same &= words[found + k] == self.words[self.starts[entry] + k]
+        return found[same], self.items[entry][same]
+
+
+def compile_items(texts: list[str | None]) -> list[TestStrings]:
+    """Search tables for the runs of ten words of each text, or all words of a shorter one."""
+    words, bounds = word_hashes(texts)
+    lengths = np.minimum(np.diff(bounds), WINDOW)
+    tables = []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        items = np.flatnonzero(lengths == length)
+        tables.append(TestStrings(length, words, bounds[items], bounds[items + 1], items))
+    return tables
+
+
+#: The tables of this process for the benchmark part that it searched last.
+COMPILED: dict[int, list[TestStrings]] = {}
+
+
+def search_texts(texts: list[str], tables: list[TestStrings]) -> Iterator[tuple[int, list[tuple[int, int]], set[int]]]:
+    """The number of words of each text, its merged hits, and the items found in it."""
+    begin = 0
+    while begin < len(texts):
+        end, size = begin, 0
+        while end < len(texts) and size < SLICE_BYTES:
+            size, end = size + len(texts[end]), end + 1
+        words, bounds = word_hashes(texts[begin:end])
+        spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        items: dict[int, set[int]] = defaultdict(set)
+        for table in tables:
+            starts, found = table.search(words)
+            owner = np.searchsorted(bounds, starts, side="right") - 1
+            inside = starts + table.length <= bounds[owner + 1]
+            for text, start, item in zip(owner[inside].tolist(), starts[inside].tolist(), found[inside].tolist(), strict=True):
+                at = start - int(bounds[text])
+                spans[text].append((at, at + table.length))
+                items[text].add(item)
+        for text, n in enumerate(np.diff(bounds).tolist()):
+            yield n, merge_spans(spans.get(text, [])), items.get(text, set())
+        begin = end
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -86,8 +149,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
 
     A benchmark item of fewer than ten words is one test string; an item or document
     without words matches nothing, and null texts have none. Items are named by their
-    `item_id` as text (a null id as empty text). Every row of `docs` gives one row, repeated
-    ids too, except that a benchmark beyond `part_bytes` joins rows with equal ids and texts.
+    `item_id` as text (a null id as empty text). Every row of `docs` gives one row, also with
+    a repeated or null id. A benchmark beyond `part_bytes` is searched for in several passes,
+    with the same result. An empty table of documents gives an empty result.
 
     Returns `id, n_words, spans, items`: `spans` are disjoint [start, end) word positions,
     `items` the sorted ids of the items found.
@@ -98,28 +162,30 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     parts = max(1, math.ceil(size / part_bytes))
 
     def search_part(part: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toLocalIterator()
-        sent = docs.sparkSession.sparkContext.broadcast([(r["item"], r["text"]) for r in rows])
-        tables: list[TestStrings] = []
+        rows = list(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toLocalIterator())
+        sent = docs.sparkSession.sparkContext.broadcast(([r["item"] for r in rows], [r["text"] for r in rows]))
+        key = uuid.uuid4().int
 
         def search(ids: list, texts: list[str]) -> dict[str, list]:
-            if not tables:
-                tables.extend(compile_items(sent.value))
-            out: dict[str, list] = {"id": ids, "n_words": [], "spans": [], "items": []}
-            for text in texts:
-                words = words_of(text)
-                found = [hit for table in tables for hit in table.search(words)]
-                out["n_words"].append(len(words))
-                out["spans"].append([{"start": s, "end": e} for s, e in merge_spans([hit[:2] for hit in found])])
-                out["items"].append(sorted(set().union(*(hit[2] for hit in found))))
-            return out
+            names, test_texts = sent.value
+            if key not in COMPILED:
+                COMPILED.clear()
+                COMPILED[key] = compile_items(test_texts)
+            found = list(search_texts(texts, COMPILED[key]))
+            return {
+                "id": ids,
+                "n_words": [n for n, _, _ in found],
+                "spans": [[{"start": s, "end": e} for s, e in spans] for _, spans, _ in found],
+                "items": [sorted({names[i] for i in held}) for _, _, held in found],
+            }
 
         return map_texts(texts, search, "n_words long, spans array<struct<start:int,end:int>>, items array<string>")
 
     if parts == 1:
         return search_part(0)
-    # Several parts: the word positions found by each are put together per document.
-    texts = texts.select(F.struct("id", F.xxhash64("text").alias("text_hash")).alias("id"), "text")
+    # Several parts: the word positions found by each are put together by row.
+    numbered = texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text")
+    texts = stored(numbered, workspace(docs.sparkSession, "decontamination")("rows"))
     found = search_part(0)
     for part in range(1, parts):
         found = found.unionByName(search_part(part))

@@ -113,6 +113,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return {"center": center, "scale": scale, "weights": weights, "slope": slope, "offset": offset}
 
 
+def is_trained(model: dict) -> bool:
+    """Whether there was a text of label 1 to learn from; if not, every score is 0.5."""
+    return len(model["weights"]) > 2
+
+
 def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`id, score` for every row: the probability that the text is of high quality.
 
@@ -121,7 +126,7 @@ def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str =
     texts = id_and_text(docs, id_col, text_col)
 
     def scores(ids: list, texts: list[str]) -> dict[str, list]:
-        if len(model["weights"]) == 2:
+        if not is_trained(model):
             return {"id": ids, "score": [0.5] * len(ids)}
         if not texts:
             return {"id": [], "score": []}

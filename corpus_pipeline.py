@@ -1,39 +1,48 @@
 """From a documents table to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before it kept and returns the same columns,
-but for the last, which returns token pieces and their places in the sequences. Rows that
-repeat a `doc_id` are one document to every stage; a row with a null `doc_id` can only be
-dropped for its own text. An empty table passes through every stage.
+but for the last, which returns token pieces and their places in the sequences. A decision
+about a text reaches exactly the rows that hold it: stages tell rows apart by themselves,
+not by `doc_id`, which may be null or repeated. An empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curated_lake.llm import decontamination, exact_dedup, packing, quality, similarity_join
 from curated_lake.llm.common import DOCUMENTS, read_table, stored, workspace
 
-
-#: Ids sent to every task at most; beyond that they are joined by a shuffle.
-SENT_IDS = 1 << 20
+#: Row numbers sent to every task at most; beyond that they are joined by a shuffle.
+SENT_ROWS = 1 << 20
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    If no document is labelled as good, nothing can be learned and all are kept.
+    """
     labels = read_table(spark, source_dir, "labels")
     model = quality.train(docs, labels.where(~quality.held_out(F.col("doc_id"))))
+    if not quality.is_trained(model):
+        warnings.warn("no document is labelled as good; the quality classifier keeps all", stacklevel=2)
+        return docs
     return quality.score(whole_rows(docs), model, "row").where(F.col("score") >= quality.KEEP_SCORE).select("id.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    return without(docs, exact_dedup.mark_copies(docs).where("not kept"))
+    """Keep the first row of each group of equal texts."""
+    rows = numbered_rows(docs)
+    return without(rows, exact_dedup.mark_copies(rows, "number").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return without(docs, similarity_join.join_similar(docs).where("id != component_id"))
+    """Keep the first row of each group of near copies."""
+    rows = numbered_rows(docs)
+    return without(rows, similarity_join.join_similar(rows, "number").where("id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -52,12 +61,20 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` without the dropped ids, which go to every task only while they are few."""
-    path = workspace(docs.sparkSession, "dropped")("ids")
-    dropped = stored(dropped.select(F.col("id").alias("doc_id")).distinct(), path)
-    few = dropped.count() <= SENT_IDS
-    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti").select(docs.columns)
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """`number, text, row`: every row with a number of its own, stored so that it lasts."""
+    columns = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")
+    path = workspace(docs.sparkSession, "numbered")("rows")
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), docs["text"], columns), path)
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of `rows` but those dropped; their numbers go to every task while few."""
+    path = workspace(rows.sparkSession, "dropped")("numbers")
+    dropped = stored(dropped.select(F.col("id").alias("number")), path)
+    few = dropped.count() <= SENT_ROWS
+    kept = rows.join(F.broadcast(dropped) if few else dropped, "number", "left_anti")
+    return kept.select("row.*", "text")
 
 
 STAGES = [

@@ -34,13 +34,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first row of each group of equal texts."""
+    """Keep the row with the smallest number of each group of equal texts."""
     rows = numbered_rows(docs)
     return without(rows, exact_dedup.mark_copies(rows, "number").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first row of each group of near copies."""
+    """Keep the row with the smallest number of each group of near copies."""
     rows = numbered_rows(docs)
     return without(rows, similarity_join.join_similar(rows, "number").where("id != component_id"))
 
@@ -62,10 +62,16 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
-    """`number, text, row`: every row with a number of its own, stored so that it lasts."""
+    """`number, text, row`: every row with a number that no other row has.
+
+    That is its `doc_id` wherever ids are whole. If one is null or repeated, rows are
+    numbered in their order, and stored so that the numbers last.
+    """
     columns = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")
-    path = workspace(docs.sparkSession, "numbered")("rows")
-    return stored(docs.select(F.monotonically_increasing_id().alias("number"), docs["text"], columns), path)
+    rows = lambda number: docs.select(number.alias("number"), docs["text"], columns)
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return rows(docs["doc_id"])
+    return stored(rows(F.monotonically_increasing_id()), workspace(docs.sparkSession, "numbered")("rows"))
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:

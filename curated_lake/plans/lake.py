@@ -82,19 +82,21 @@ def land_sources(spark: SparkSession, sources: dict[str, str], landing_root: str
     """Copy each source into `landing_root/<name>` as TSV with its delivered header.
 
     A missing source is reported (landed false, rows null) with a warning and skipped; the
-    others still land. Compressed TSV sources are read directly; since a gzip file is one
+    others still land. A source that lacks a required column stops the landing before any
+    file is replaced. Compressed TSV sources are read directly; since a gzip file is one
     task, `partitions` spreads the rows over that many tasks before writing.
     """
+    found = {name: _read_source(spark, path) for name, path in sources.items() if path_exists(spark, path)}
+    for name, df in found.items():
+        if name in EXPECTED_COLUMNS:
+            require_columns(df, EXPECTED_COLUMNS[name], name)
     summary = []
     for name, path in sources.items():
-        if not path_exists(spark, path):
+        if name not in found:
             warnings.warn(f"source {name} is missing at {path}; skipped", stacklevel=2)
             summary.append((name, False, None))
             continue
-        df = _read_source(spark, path)
-        if name in EXPECTED_COLUMNS:
-            require_columns(df, EXPECTED_COLUMNS[name], name)
-        df = df.select([F.col(f"`{c}`").cast("string") for c in df.columns])
+        df = found[name].select([F.col(f"`{c}`").cast("string") for c in found[name].columns])
         if partitions:
             df = df.repartition(partitions)
         counted, obs = _counted(df)

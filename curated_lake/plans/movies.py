@@ -214,9 +214,13 @@ def movie_master(basics_raw: DataFrame, ratings_raw: DataFrame) -> DataFrame:
     )
 
 
+def write_movie_master(basics_raw: DataFrame, ratings_raw: DataFrame, curated_root: str) -> DataFrame:
+    """Write the master table to the curated zone, replacing the earlier one, and read it."""
+    path = f"{curated_root}/movie_master"
+    movie_master(basics_raw, ratings_raw).write.mode("overwrite").parquet(path)
+    return basics_raw.sparkSession.read.parquet(path)
+
+
 def build_movie_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the master table, one repaired row per movie, to the curated zone."""
-    path = f"{run_dir(spark, 'curated')}/movie_master"
-    master = movie_master(raw(spark, source_dir, TITLE_BASICS), raw(spark, source_dir, TITLE_RATINGS))
-    master.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """One repaired row per movie, written to a fresh curated zone."""
+    return write_movie_master(raw(spark, source_dir, TITLE_BASICS), raw(spark, source_dir, TITLE_RATINGS), run_dir(spark, "curated"))

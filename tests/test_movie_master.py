@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from curated_lake.plans.movies import build_movie_master, movie_master
+from curated_lake.plans.common import raw
+from curated_lake.plans.movies import build_movie_master, movie_master, write_movie_master
 
 
 def test_repairs_and_choices(spark):
@@ -26,6 +27,13 @@ def test_repairs_and_choices(spark):
     ]
 
 
+def test_a_new_master_replaces_the_earlier_one(spark, odd_dir, tmp_path):
+    basics, ratings = (raw(spark, odd_dir, name) for name in ("title_basics", "title_ratings"))
+    write_movie_master(basics, ratings, f"file://{tmp_path}").count()
+    later = write_movie_master(basics, ratings.where("numvotes = '100'").limit(0), f"file://{tmp_path}")
+    assert later.count() == 0 and write_movie_master(basics, ratings, f"file://{tmp_path}").count() > 0
+
+
 def test_one_row_per_movie(spark, small_dir):
     master = build_movie_master(spark, small_dir)
     assert 0 < master.count() == master.select("tconst").distinct().count()

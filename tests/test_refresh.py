@@ -24,8 +24,9 @@ def test_refresh_stops_when_a_source_is_gone(spark, small_dir, tmp_path):
 
 def test_landing_checks_columns_first(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/title_basics.parquet").drop("genres").write.parquet(f"{tmp_path}/basics.parquet")
+    sources = {"title_ratings": f"{small_dir}/title_ratings.parquet", "title_basics": f"{tmp_path}/basics.parquet"}
     with pytest.raises(SchemaError, match="genres"):
-        lake.land_sources(spark, {"title_basics": f"{tmp_path}/basics.parquet"}, f"{tmp_path}/landing")
+        lake.land_sources(spark, sources, f"{tmp_path}/landing")
     assert not os.path.exists(f"{tmp_path}/landing")
 
 

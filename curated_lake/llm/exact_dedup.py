@@ -1,21 +1,21 @@
 """Exact deduplication by a tree merge of sorted digest runs.
 
 Every text is reduced to a digest. The digests are dealt into runs; each run keeps, per
-digest, the smallest id and the number of documents. Runs are then merged in binomial
-rounds, a fixed number of neighbouring runs into one, until a single logical run is left.
-Each level holds at most one row per digest and run, so however many copies a text has, no
+digest, the smallest id and the number of documents. Runs are then merged in rounds, a
+fixed number of neighbouring runs into one, until a single logical run is left. A merge puts
+equal digests side by side in sorted order, smallest id first, and keeps the first. Each level holds at most one row per digest and run, so however many copies a text has, no
 task gathers them, neither on the way up nor when the result is handed back down.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curated_lake.llm.common import DOCUMENTS, id_and_text, read_table, stored, workspace
 
 #: Runs merged into one per round; a power of two, so rounds follow a binomial tree.
-FAN_IN = 16
+FAN_IN = 4
 
 #: A run of white space that is not already one plain space.
 UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -56,12 +56,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first_runs = digests.groupBy("run", *KEY).agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     merged = first_runs
     for _ in range(rounds):
+        neighbours = Window.partitionBy("run", *KEY)
         merged = (
             merged.withColumn("run", F.floor(F.col("run") / FAN_IN))
-            .repartition("run", *KEY)
-            .sortWithinPartitions("run", *KEY, "keep_id")
-            .groupBy("run", *KEY)
-            .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+            .select("run", *KEY, "keep_id", F.row_number().over(neighbours.orderBy(F.col("keep_id").asc_nulls_last())).alias("place"),
+                    F.sum("group_size").over(neighbours).alias("group_size"))
+            .where("place = 1").drop("place")
         )
     groups = merged.where("group_size > 1").drop("run")
     handed_down = first_runs.select("run", *KEY).join(groups, KEY)

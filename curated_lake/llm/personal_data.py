@@ -40,6 +40,8 @@ OCTET = r"^0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\.0*(25[0-5]|2[0-4][0-
 
 #: Words that make a kind likelier when they stand within CONTEXT characters before it.
 CONTEXT = 48
+PAGE_LENGTH = 512
+PAGE = rf"(?s).{{1,{PAGE_LENGTH}}}+"
 CONTEXT_WORDS = {
     "email": r"(?i)\b(e-?mail|contact|write|correo|courriel)\b",
     "ip": r"(?i)\b(ip|address|host|server|client)\b",
@@ -98,11 +100,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "ssn": find_spans(text, SOCIAL_SECURITY),
     }
     found = id_and_text(docs, id_col, text_col).select("id", "text", *[spans.alias(kind) for kind, spans in proposed.items()])
+    # Context is read from pages, since finding a place in a whole text means reading up to it.
+    any_found = F.greatest(*[F.size(kind) for kind in proposed]) > 0
+    found = found.withColumn("pages", F.when(any_found, F.regexp_extract_all("text", F.lit(PAGE), F.lit(0))))
 
     def scored(rank: int, kind: str) -> Column:
         def score(s: Column) -> Column:
-            before = F.substring(F.col("text"), F.greatest(s["start"] + 1 - CONTEXT, F.lit(1)), F.least(s["start"], F.lit(CONTEXT)))
-            return F.lit(SCORES[kind]) + F.when(before.rlike(CONTEXT_WORDS[kind]), F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0))
+            page, place = F.floor(s["start"] / PAGE_LENGTH).cast("int"), s["start"] % PAGE_LENGTH
+            before = F.concat(F.right(F.coalesce(F.get("pages", page - 1), F.lit("")), F.lit(CONTEXT)), F.left(F.get("pages", page), place))
+            return F.lit(SCORES[kind]) + F.when(F.right(before, F.lit(CONTEXT)).rlike(CONTEXT_WORDS[kind]), F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0))
 
         return F.transform(F.col(kind), lambda s: F.struct(
             F.lit(rank).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), score(s).alias("score")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curated_lake.llm.common import DOCUMENTS, id_and_text, read_table
-from curated_lake.llm.spans import count_of, find_spans, listed, tagged
+from curated_lake.llm.spans import count_of, find_spans, listed, named, running, tagged
 
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -55,8 +55,7 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     def slide(state: Column, step: Column) -> Column:
         new, old, counts = step["new"], step["old"], state["counts"]
         left = F.when(old >= 0, F.get(counts, old)).otherwise(F.lit(0))
-        counts_left = F.transform(counts, lambda n, code: n - (code == old).cast("int"))
-        entered = F.get(counts_left, new)
+        entered = F.get(counts, new) - (new == old).cast("int")
         total = state["total"] - F.when(old >= 0, weight(left) - weight(left - 1)).otherwise(F.lit(0.0)) + weight(entered + 1) - weight(entered)
         bits = F.log2(F.lit(float(window))) - total / window
         return F.struct(
@@ -97,16 +96,35 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = id_and_text(docs, id_col, text_col).select("id", known.alias("known"), find_spans(text, CANDIDATE).alias("candidates"))
 
     def unknown(s: Column) -> Column:
-        outside = ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
         harmless = F.lit(False)
         for pattern in allowed:
             harmless = harmless | s["found"].rlike(pattern)
-        return F.when(outside & ~harmless, is_random(s["found"])).otherwise(F.lit(False))
+        return F.when(~harmless, is_random(s["found"])).otherwise(F.lit(False))
 
-    extra = tagged(F.filter("candidates", unknown), 3, "entropy")
+    extra = tagged(F.filter(outside(F.col("candidates"), F.col("known")), unknown), 3, "entropy")
     return found.select("id", "known", F.array_sort(F.concat("known", extra), by_position).alias("spans"))
 
 
+def outside(spans: Column, known: Column) -> Column:
+    """The spans that overlap no known one.
+
+    In the order of their starts, a span is free if all known ones before it have ended and
+    the next known one starts after it.
+    """
+    place = lambda s, is_span: F.struct(s["start"].alias("start"), F.lit(is_span).alias("is_span"), s["end"].alias("end"), (s["found"] if is_span else F.lit("")).alias("found"))
+    both = F.array_sort(F.concat(F.transform(known, lambda s: place(s, False)), F.transform(spans, lambda s: place(s, True))))
+
+    def free(both: Column) -> Column:
+        ended = running(F.transform(both, lambda s: F.when(s["is_span"], 0).otherwise(s["end"])), F.greatest)
+        next_start = F.reverse(running(F.reverse(F.transform(both, lambda s: F.when(~s["is_span"], s["start"]))), F.least))
+        around = F.zip_with(ended, next_start, lambda end, start: F.struct(end.alias("ended"), start.alias("next_start")))
+        judged = F.zip_with(both, around, lambda s, a: F.struct(
+            s.alias("span"), (s["is_span"] & (a["ended"] <= s["start"]) & (F.coalesce(a["next_start"], s["end"]) >= s["end"])).alias("free")))
+        return F.transform(F.filter(judged, lambda j: j["free"]), lambda j: j["span"])
+
+    return F.when((F.size(spans) > 0) & (F.size(known) > 0), named(both, free)).otherwise(F.transform(spans, lambda s: place(s, True)))
+
+
 def by_position(a: Column, b: Column) -> Column:
     return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["rank"] - b["rank"])
 

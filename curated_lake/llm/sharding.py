@@ -1,9 +1,9 @@
 """Sharding by a two-pass external shuffle.
 
-Pass one scatters the rows over buckets that fit in memory, by seeded hashes of their ids.
-Pass two puts each bucket in random order with a Fisher-Yates shuffle and writes it to its
-shard. The number of buckets follows the measured size of the table, so a bucket stays
-small however large the table is.
+Pass one scatters the rows over buckets of bounded size, by seeded hashes of their ids and
+texts. Pass two draws a random order for each bucket with a Fisher-Yates shuffle of its
+places and writes its rows there. The number of buckets follows the measured size of the
+table. Only a bucket's places are held in memory; its rows are sorted, which can spill.
 """
 
 from __future__ import annotations
@@ -37,33 +37,28 @@ def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id"
     """Write every row of `docs` to `path/shard=N` in random order and read the shards back.
 
     Returns `shard, slot, row`: `slot` numbers the rows of a shard from 0 without gaps, and
-    `row` holds all columns of `docs`, so their names cannot clash. Rows with equal ids,
-    and rows with a null id, go to the same shard. An empty table writes no rows.
+    `row` holds all columns of `docs`, of any type, so their names cannot clash. Rows with
+    equal ids, and rows with a null id, go to the same shard, but not to the same bucket
+    unless their texts are equal too. An empty table writes no rows.
     """
     spark = docs.sparkSession
-    total = docs.agg(F.sum(size_of(docs[text_col]))).first()[0] or 0
+    key, text = docs[id_col], docs[text_col]
+    total = docs.agg(F.sum(size_of(text))).first()[0] or 0
     buckets = max(1, math.ceil(total / (shards * bucket_bytes)))
-    key = docs[id_col]
-    place = [shard_of(key, shards, seed).alias("shard"), F.pmod(F.xxhash64(key, F.lit(~seed)), F.lit(buckets)).alias("bucket")]
+    draw = F.xxhash64(key, text, F.lit(~seed))
+    place = [shard_of(key, shards, seed).alias("shard"), F.pmod(draw, F.lit(buckets)).alias("bucket")]
 
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
+    orders = (
         docs.select(*place).groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
-        .select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    )
-    scattered = (
-        docs.select(*place, F.struct(key.alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row")).alias("entry"))
-        .groupBy("shard", "bucket")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    )
-    # Sorted entries and buckets let a repeated task draw the same order again.
-    shuffled = (
-        scattered.join(starts, ["shard", "bucket"])
-        .sortWithinPartitions("shard", "bucket")
-        .select("shard", "start", F.shuffle("entries", F.lit(seed)).alias("entries"))
-        .select("shard", "start", F.posexplode("entries").alias("position", "entry"))
-        .select("shard", (F.col("start") + F.col("position")).alias("slot"), "entry.row")
+        .select("shard", "bucket", "rows", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+        .select("shard", "bucket", "start", F.shuffle(F.sequence(F.lit(0), F.col("rows").cast("int") - 1), F.lit(seed)).alias("places"))
     )
+    # Numbering a bucket's rows by their hashes lets a repeated task draw the same order again.
+    numbered = docs.select(*place, draw.alias("draw"), F.struct(*[docs[c] for c in docs.columns]).alias("row")).select(
+        "shard", "bucket", "row", F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("draw")).alias("number"))
+    shuffled = numbered.join(orders, ["shard", "bucket"]).select(
+        "shard", (F.col("start") + F.get("places", F.col("number") - 1)).alias("slot"), "row")
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return spark.read.schema(shuffled.schema).parquet(path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,16 +22,32 @@ def find_spans(text: Column, pattern: str, part: int = 0) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(part)).alias("part"),
     )
 
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["found"].alias("found"), piece["part"].alias("part"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def placed(pieces: Column) -> Column:
+        ends = running(F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0))), lambda a, b: a + b)
+        spans = F.zip_with(pieces, ends, lambda p, end: F.struct(
+            (end - F.length(p["found"])).alias("start"), end.alias("end"), p["found"].alias("found"), p["part"].alias("part")))
+        # The last gap follows the last match and has none of its own.
+        return F.slice(spans, 1, F.size(spans) - 1)
+
+    return F.when(text.rlike(pattern), named(pieces, placed)).otherwise(no_spans())
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under an associative `combine`, such as a sum or maximum.
+
+    Each step combines every total with the one twice as far before it as in the step
+    before, so n values take about log2(n) passes.
+    """
+    def widen(totals: Column, reach: Column) -> Column:
+        further = F.transform(totals, lambda x, i: F.when(i >= reach, combine(F.get(totals, i - reach), x)).otherwise(x))
+        return F.when(reach < F.size(totals), further).otherwise(totals)
 
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
-    # The last gap follows the last match and has none of its own.
-    spans = F.aggregate(F.slice(pieces, 1, F.size(pieces) - 1), start, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(no_spans())
+    return F.aggregate(F.array(*[F.lit(1 << n) for n in range(31)]), values, widen)
 
 
 def no_spans() -> Column:

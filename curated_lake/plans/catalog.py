@@ -81,6 +81,20 @@ def publish_table(
     return f"{database}.{name}"
 
 
+def point_table_at(spark: SparkSession, database: str, name: str, location: str) -> None:
+    """Make `database.name` show the Parquet files at `location`, in place of earlier ones.
+
+    The files must have the columns of an existing table.
+    """
+    schema = spark.read.parquet(location).schema
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        table = f"{_quote(database)}.{_quote(name)}"
+        if [(f.name, f.dataType) for f in spark.table(table).schema] != [(f.name, f.dataType) for f in schema]:
+            raise CatalogMismatch(f"table {database}.{name} exists with other columns")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_string(location)}")
+    publish_table(spark, database, name, schema, location, fmt="parquet")
+
+
 def refresh_table(spark: SparkSession, table: str, partitioned: bool = False) -> None:
     """Make readers see the current files: list the partitions that exist now, and only
     those, and drop cached file listings."""

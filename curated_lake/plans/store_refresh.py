@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from curated_lake.plans.common import delivered, raw
 from curated_lake.plans.deliveries import RATINGS_TEXT_COLUMNS, change_set, merge_deliveries, ratings_table, refreshed_merged_rows
-from curated_lake.plans.films import curated_movies, genre_bridge, merged_rows
+from curated_lake.plans.films import CURATED_COLUMNS, curated_movies, genre_bridge, merged_rows
 from curated_lake.operators.cleaning import lowercase_columns
 from curated_lake.session import run_dir
 from curated_lake.sources.tables import RATING_DELIVERIES, TITLE_BASICS, TITLE_RATINGS
@@ -26,6 +26,8 @@ from curated_lake.sources.title_store import Commit, TitleStore
 RATINGS, MOVIES, BRIDGE = "ratings", "movies", "bridge"
 #: When the refreshes of a catch-up take place; the last one takes all lines that are left.
 REFRESH_TIMES = (dt.datetime(2026, 3, 1), dt.datetime(2026, 5, 1), None)
+#: A week whose deliveries turned out to be faulty.
+FAULTY_DAYS = (dt.date(2026, 6, 8), dt.date(2026, 6, 14))
 LOG_SCHEMA = "run int, lines bigint, titles bigint, changed_titles bigint, curated_rows bigint"
 
 
@@ -61,18 +63,41 @@ def apply_deliveries(store: TitleStore, lines: DataFrame, basics_raw: DataFrame,
     # Lines older than what is stored leave their title as it is.
     newer = _written(merged.join(spark.read.parquet(f"{work}/stored"), ["tconst", "deliveryDate", "landedAt"], "left_anti"), f"{work}/newer")
     newer = newer.where(F.col("origin") == "delivery")
-    touched = newer.select("tconst")
-    rebuilt = _written(refreshed_merged_rows(basics_raw.join(touched, "tconst", "left_semi"), newer), f"{work}/rebuilt")
-    before = store.read(MOVIES, head).join(touched, "tconst", "left_semi")
+    return _replace_ratings(store, head, newer.select("tconst"), newer, basics_raw, work, note | taken)
+
+
+def _replace_ratings(store: TitleStore, head: Commit, titles: DataFrame, ratings: DataFrame, basics_raw: DataFrame, work: str, note: dict[str, Any]) -> Commit:
+    """Give titles other ratings lines, and replace their curated rows where these differ."""
+    rebuilt = _written(refreshed_merged_rows(basics_raw.join(titles, "tconst", "left_semi"), ratings), f"{work}/rebuilt")
+    before = store.read(MOVIES, head).join(titles, "tconst", "left_semi")
     changes = _written(change_set(before, curated_movies(rebuilt)), f"{work}/changes")
     changed = changes.agg(F.count("*").alias("titles"), F.coalesce(F.sum(F.col("rows_after") - F.col("rows_before")), F.lit(0)).alias("more")).first()
     new_rows = rebuilt.join(changes.select("tconst"), "tconst", "left_semi")
     tables = {
-        RATINGS: (touched, newer),
+        RATINGS: (titles, ratings),
         MOVIES: (changes, curated_movies(new_rows)),
         BRIDGE: (changes, genre_bridge(new_rows)),
     }
-    return store.change(tables, head.note | note | taken | {"changed_titles": changed["titles"], "curated_rows": head.note["curated_rows"] + changed["more"]})
+    return store.change(tables, head.note | note | {"changed_titles": changed["titles"], "curated_rows": head.note["curated_rows"] + changed["more"]})
+
+
+def withdraw_deliveries(spark: SparkSession, path: str, first: dt.date, last: dt.date, deliveries: DataFrame, ratings: DataFrame, basics_raw: DataFrame) -> Commit:
+    """Take the deliveries of some days, both ends included, back out of the store at `path`.
+
+    Each title that they rated falls back to its latest other line in `deliveries`, or to
+    its lines in the ratings file. Lines that the store has not taken yet stay out.
+    Withdrawing the same days again changes no row, and `apply_deliveries` brings them back.
+    """
+    store = TitleStore(spark, path)
+    head, work = store.head(), f"{store.path}/work/{uuid.uuid4().hex}"
+    until = head.note["taken_until"]
+    taken = deliveries.where(F.col("landedAt") < F.lit(until).cast("timestamp_ntz")) if until else deliveries.limit(0)
+    faulty = F.col("deliveryDate").between(F.lit(first), F.lit(last))
+    titles = _written(taken.where(faulty).select("tconst").distinct(), f"{work}/titles")
+    of_titles = lambda rows: rows.join(titles, "tconst", "left_semi")
+    left = _written(merge_deliveries(ratings_table(of_titles(ratings)), of_titles(taken.where(~faulty))), f"{work}/left")
+    note = {"withdrawn": [str(first), str(last)], "lines": taken.where(faulty).count(), "titles": titles.count()}
+    return _replace_ratings(store, head, titles, left, basics_raw, work, note)
 
 
 def refresh_store(spark: SparkSession, path: str, deliveries: DataFrame, basics_raw: DataFrame, until: dt.datetime | None = None) -> Commit:
@@ -107,3 +132,13 @@ def refresh_existing_store(spark: SparkSession, source_dir: str, times: tuple[dt
         note = after.note | unchanged
         rows.append((run, note["lines"], note["titles"], note["changed_titles"], note["curated_rows"]))
     return spark.createDataFrame(rows, LOG_SCHEMA)
+
+
+def withdraw_faulty_deliveries(spark: SparkSession, source_dir: str, first: dt.date = FAULTY_DAYS[0], last: dt.date = FAULTY_DAYS[1]) -> DataFrame:
+    """The curated movies of an up-to-date store after a week of deliveries was withdrawn."""
+    path = f"{run_dir(spark, 'title_store')}/films"
+    basics, ratings, deliveries = raw(spark, source_dir, TITLE_BASICS), delivered(spark, source_dir, TITLE_RATINGS), delivered(spark, source_dir, RATING_DELIVERIES)
+    store = create_store(spark, path, basics, ratings)
+    refresh_store(spark, path, deliveries, basics)
+    withdraw_deliveries(spark, path, first, last, deliveries, ratings, basics)
+    return store.read(MOVIES).select(*CURATED_COLUMNS)

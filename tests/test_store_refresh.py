@@ -85,3 +85,21 @@ def test_catch_up_reports_each_refresh(spark, small_dir):
     total = delivered(spark, small_dir, "rating_deliveries").count()
     assert [r["run"] for r in found] == [1, 2, 3] and sum(r["lines"] for r in found) == total
     assert all(r["changed_titles"] <= r["titles"] <= r["lines"] for r in found)
+
+
+def test_withdrawn_days_leave_no_trace(spark, sources):
+    basics, ratings, deliveries = sources
+    first, last = store_refresh.FAULTY_DAYS
+    faulty = deliveries.deliveryDate.between(first, last)
+    path = run_dir(spark, "store-test")
+    store = store_refresh.create_store(spark, path, basics, ratings)
+    store_refresh.refresh_store(spark, path, deliveries, basics)
+    whole = rows_of(store.read("ratings"))
+    without = merge_deliveries(ratings_table(ratings), deliveries.where(~faulty))
+    for _ in range(2):
+        commit = store_refresh.withdraw_deliveries(spark, path, first, last, deliveries, ratings, basics)
+        assert_same_rows(rows_of(store.read("ratings")), rows_of(without))
+        assert_store_holds(store, refreshed_merged_rows(basics, without))
+    assert commit.note["changed_titles"] == 0
+    store_refresh.apply_deliveries(store, deliveries.where(faulty), basics, {})
+    assert_same_rows(rows_of(store.read("ratings")), whole)

@@ -81,6 +81,28 @@ def _replace_ratings(store: TitleStore, head: Commit, titles: DataFrame, ratings
     return store.change(tables, head.note | note | {"changed_titles": changed["titles"], "curated_rows": head.note["curated_rows"] + changed["more"]})
 
 
+def apply_titles(store: TitleStore, basics_raw: DataFrame) -> DataFrame:
+    """Bring the store in line with a new edition of the titles file, and say what changed.
+
+    Returns `tconst, change, rows_before, rows_after` of every title whose curated rows
+    differ. Only these are written anew, and in the genre bridge only the titles whose genres
+    differ. The stored ratings, with all deliveries applied so far, stay. An edition that is
+    applied again changes nothing.
+    """
+    head, work = store.head(), f"{store.path}/work/{uuid.uuid4().hex}"
+    merged = _written(refreshed_merged_rows(basics_raw, store.read(RATINGS, head)), f"{work}/rebuilt")
+    changes = _written(change_set(store.read(MOVIES, head), curated_movies(merged)), f"{work}/changes")
+    bridge = genre_bridge(merged)
+    one_sided = store.read(BRIDGE, head).select(*bridge.columns).unionAll(bridge).groupBy(*bridge.columns).count().where("count = 1")
+    regrouped = _written(one_sided.select("tconst").distinct(), f"{work}/regrouped")
+    changed = changes.count()
+    if changed or not regrouped.isEmpty():
+        rows_of = lambda rows, titles: rows.join(titles.select("tconst"), "tconst", "left_semi")
+        tables = {MOVIES: (changes, rows_of(curated_movies(merged), changes)), BRIDGE: (regrouped, rows_of(bridge, regrouped))}
+        store.change(tables, head.note | {"lines": 0, "titles": 0, "changed_titles": changed, "curated_rows": merged.count()})
+    return changes
+
+
 def withdraw_deliveries(spark: SparkSession, path: str, first: dt.date, last: dt.date, deliveries: DataFrame, ratings: DataFrame, basics_raw: DataFrame) -> Commit:
     """Take the deliveries of some days, both ends included, back out of the store at `path`.
 

@@ -5,6 +5,7 @@ progress in a checkpoint folder and writes through an exactly-once sink, so stop
 restarting it any number of times, or replaying a batch, neither loses nor repeats lines.
 """
 
+from curated_lake.streaming.corrections import stream_corrections
 from curated_lake.streaming.deliveries import (
     DELIVERY_SCHEMA,
     delivery_stream,
@@ -15,14 +16,18 @@ from curated_lake.streaming.deliveries import (
     stream_refresh,
     stream_windowed_counts,
 )
+from curated_lake.streaming.silences import silent_titles, stream_silent
 
 __all__ = [
     "DELIVERY_SCHEMA",
     "delivery_stream",
+    "silent_titles",
+    "stream_corrections",
     "stream_daily_counts",
     "stream_land",
     "stream_latest",
     "stream_refresh",
     "stream_route_late",
+    "stream_silent",
     "stream_windowed_counts",
 ]

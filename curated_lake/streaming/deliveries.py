@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from curated_lake.functions.parsing import parse_int, parse_rating
 from curated_lake.plans.deliveries import DELIVERY_COLUMNS, is_late
@@ -40,7 +41,8 @@ def delivery_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -
     )
 
 
-def _run(writer) -> None:
+def run_stream(writer: DataStreamWriter) -> None:
+    """Process everything that has arrived, then stop."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -72,7 +74,7 @@ def stream_land(spark: SparkSession, inbox: str, landing: str, checkpoint: str,
             .parquet(landing)
         )
 
-    _run(delivery_stream(spark, inbox, files_per_batch).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
+    run_stream(delivery_stream(spark, inbox, files_per_batch).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
     return spark.read.parquet(landing).select(*DELIVERY_COLUMNS)
 
 
@@ -83,20 +85,17 @@ def stream_latest(spark: SparkSession, inbox: str, table_root: str, checkpoint:
     batch writes only the titles it changed. The newest line of a title over all batches
     is its latest one, so a batch costs what it changes, whatever the table has grown to.
     """
-    best = F.max(F.struct("deliveryDate", "landedAt", "averageRating", "numVotes")).alias("b")
-    updates = (
-        delivery_stream(spark, inbox, files_per_batch)
-        .groupBy("tconst")
-        .agg(best)
-        .select("tconst", "b.deliveryDate", "b.landedAt", "b.averageRating", "b.numVotes")
-    )
+
+    def latest(lines: DataFrame) -> DataFrame:
+        best = F.max(F.struct("deliveryDate", "landedAt", "averageRating", "numVotes")).alias("b")
+        return lines.groupBy("tconst").agg(best).select("tconst", "b.deliveryDate", "b.landedAt", "b.averageRating", "b.numVotes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions.write_version(batch, table_root, batch_id)
+        versions.write_changes(batch, table_root, batch_id, latest)
 
-    _run(updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update"))
-    latest = versions.read_all(spark, table_root).groupBy("tconst").agg(best).select("tconst", "b.*")
-    return latest.select(
+    updates = latest(delivery_stream(spark, inbox, files_per_batch))
+    run_stream(updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update"))
+    return latest(versions.read_changes(spark, table_root)).select(
         "tconst",
         parse_rating("averageRating").alias("averagerating"),
         parse_int("numVotes").alias("numvotes"),
@@ -113,7 +112,7 @@ def stream_route_late(
     exactly-once file sink; returns both tables with a `late` flag."""
     for path, late, name in ((landing, False, "landing"), (quarantine, True, "quarantine")):
         routed = delivery_stream(spark, inbox, files_per_batch).where(is_late() == F.lit(late))
-        _run(
+        run_stream(
             routed.writeStream.format("parquet")
             .option("path", path)
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
@@ -140,7 +139,7 @@ def stream_daily_counts(spark: SparkSession, inbox: str, partials: str, checkpoi
             .parquet(f"{partials}/batch={batch_id}")
         )
 
-    _run(delivery_stream(spark, inbox, files_per_batch).writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint))
+    run_stream(delivery_stream(spark, inbox, files_per_batch).writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint))
     return daily_counts(spark.read.parquet(partials))
 
 
@@ -175,7 +174,7 @@ def stream_windowed_counts(
         .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("tconst", 0.01).alias("titles"))
         .select(F.col("deliveryDate").alias("deliverydate"), "lines", "titles")
     )
-    _run(counts.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append"))
+    run_stream(counts.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.parquet(output)
 
 
@@ -202,5 +201,5 @@ def stream_refresh(
         if batch_id > store.head().note.get("batch", -1):
             apply_deliveries(store, batch, basics_raw, {"batch": batch_id})
 
-    _run(delivery_stream(spark, inbox, files_per_batch).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    run_stream(delivery_stream(spark, inbox, files_per_batch).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     return store.read("movies")

@@ -8,11 +8,15 @@ version. Version folders are never deleted here.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curated_lake.sources.files import list_subdirs, path_exists
 
 INITIAL_VERSION = -1
+#: Versions of changes after which all changes so far are merged, and the folder for that.
+MERGE_EVERY, MERGED = 32, "merged"
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
@@ -41,12 +45,26 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))
 
 
-def read_all(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of every complete version, for tables whose batches hold only changes."""
-    found = versions(spark, root)
+def write_changes(changes: DataFrame, root: str, version: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Store a version that holds only what its batch changed.
+
+    `merge` reduces the changes of several batches to what still counts. Every few versions
+    all changes so far are merged into one table, so that readers need few folders.
+    """
+    write_version(changes, root, version)
+    if (version + 1) % MERGE_EVERY == 0:
+        write_version(merge(read_changes(changes.sparkSession, root, version)), f"{root}/{MERGED}", version)
+
+
+def read_changes(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """The newest merged table, and every change after it up to version `until`."""
+    merged = [v for v in versions(spark, f"{root}/{MERGED}") if until is None or v < until]
+    since = merged[-1] if merged else INITIAL_VERSION - 1
+    later = [v for v in versions(spark, root) if v > since and (until is None or v <= until)]
+    found = [version_path(f"{root}/{MERGED}", v) for v in merged[-1:]] + [version_path(root, v) for v in later]
     if not found:
         raise FileNotFoundError(f"no table versions under {root}")
-    return spark.read.parquet(*[version_path(root, v) for v in found])
+    return spark.read.parquet(*found)
 
 
 def read_newest(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from curated_lake.plans import store_refresh
 from curated_lake.plans.common import delivered, raw
@@ -80,6 +81,29 @@ def test_stopped_refresh_changes_nothing_until_it_is_repeated(spark, small_dir,
     assert_store_holds(store, expected(sources, TIMES[0])[0])
 
 
+def test_new_titles_change_only_what_differs(spark, sources):
+    basics, ratings, deliveries = sources
+    # Made up for the test: an earlier edition with fewer titles and other genres, names and types.
+    bucket = F.crc32(F.col("tconst").cast("binary")) % 10
+    earlier = basics.where(bucket != 0).withColumns({
+        "genres": F.when(bucket == 1, "Drama,Western").otherwise(F.col("genres")),
+        "primarytitle": F.when(bucket == 2, F.upper("primarytitle")).otherwise(F.col("primarytitle")),
+        "titletype": F.when(bucket == 3, "movie").otherwise(F.col("titletype")),
+    })
+    store = store_refresh.create_store(spark, run_dir(spark, "store-test"), earlier, ratings)
+    store_refresh.refresh_store(spark, store.path, deliveries, earlier, TIMES[0])
+    before = curated_movies(expected((earlier, ratings, deliveries), TIMES[0])[0])
+    merged, _ = expected(sources, TIMES[0])
+    changes = store_refresh.apply_titles(store, basics)
+    assert {r["change"] for r in changes.collect()} == {"added", "removed", "updated"}
+    assert_same_rows(rows_of(changes), rows_of(change_set(before, curated_movies(merged))))
+    assert_store_holds(store, merged)
+    version = store.head().version
+    assert store_refresh.apply_titles(store, basics.orderBy(F.rand(1))).isEmpty() and store.head().version == version
+    store_refresh.refresh_store(spark, store.path, deliveries, basics, TIMES[2])
+    assert_store_holds(store, expected(sources, TIMES[2])[0])
+
+
 def test_catch_up_reports_each_refresh(spark, small_dir):
     found = store_refresh.refresh_existing_store(spark, small_dir).collect()
     total = delivered(spark, small_dir, "rating_deliveries").count()

@@ -22,6 +22,7 @@ def stream_corrections(
     hours: int = CORRECTION_HOURS,
     disorder: str = DISORDER,
     files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Each correction that landed within `hours` of the line it replaces, with both values.
 
@@ -30,12 +31,17 @@ def stream_corrections(
     Spark forgets lines once no correction can reach them. A line that was corrected twice
     meets both corrections; readers keep each correction's latest partner, which also makes
     one row of copies.
+
+    The join keeps four state files a partition and batch. `state_partitions` sets how many
+    partitions it has, from the first start on; the session's shuffle partitions by default.
     """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
 
     def lines(prefix: str) -> DataFrame:
         # Landing times have no zone. Read as UTC they are instants, as watermarks need.
         instant = F.concat(F.col("landedAt").cast("string"), F.lit("Z")).cast("timestamp")
-        arrived = delivery_stream(spark, inbox, files_per_batch).withColumn("time", instant).withWatermark("time", disorder)
+        arrived = delivery_stream(session, inbox, files_per_batch).withColumn("time", instant).withWatermark("time", disorder)
         return arrived.select([F.col(c).alias(f"{prefix}_{c}") for c in arrived.columns])
 
     pairs = lines("old").join(

@@ -1,10 +1,16 @@
 """Titles that differ by one or two letters, found without comparing all titles.
 
-Two short titles within two edits of each other become equal once at most two characters
-are left out of each, so all such variants are an exact index. A long title has too many
-variants. It is cut into three parts instead: two edits leave one of them whole, and the
-other title holds it at most two places away. Either way a shuffle on the key brings
-together titles that are likely to be close, and an exact edit distance decides.
+Two edits cannot spoil all of a title at once. Cut into a head, a middle and a tail, two titles
+within two edits of each other agree in at least one of these:
+
+- head and middle, but for one edit,
+- the tail, and the head but for one edit,
+- middle and tail.
+
+Two beginnings of one length that one edit tells apart become equal once one character is left
+out of each. So a title has about as many keys as characters, each holding two thirds of it. A
+shuffle on the keys brings together titles that are likely to be close, and an exact edit
+distance decides.
 """
 
 from __future__ import annotations
@@ -15,12 +21,12 @@ from pyspark.sql import functions as F
 from curated_lake.functions.parsing import parse_int, title_key
 from curated_lake.plans.common import raw
 from curated_lake.plans.films import MOVIE_TYPE
+from curated_lake.session import run_dir
 from curated_lake.sources.tables import TITLE_BASICS
 
 MOST_EDITS = 2
-#: Titles up to this length are compared by variants, pairs with a longer one by parts.
-SHORT_TITLE = 24
-PARTS = MOST_EDITS + 1
+#: Characters of a title that its keys cover at most, shared out from both ends.
+MOST_COVERED = 48
 
 
 def distinct_titles(basics_raw: DataFrame) -> DataFrame:
@@ -34,22 +40,31 @@ def distinct_titles(basics_raw: DataFrame) -> DataFrame:
     return titles.withColumn("only_id", F.when(F.col("movies") == 1, F.col("only_id")))
 
 
-def variants(title: Column) -> Column:
-    """Hashes of the title with none, one and each two of its characters left out."""
-    length = F.length(title)
+def covered(length: Column) -> Column:
+    """How many characters the keys cover if the shorter title of a pair has this length."""
+    return F.when(length <= 8, length).otherwise(F.least(length - length % 4, F.lit(MOST_COVERED)))
 
-    def without(i: Column, j: Column) -> Column:
-        # Place 0 stands for no character, and i = j for one.
-        return F.xxhash64(F.concat(F.left(title, i - 1), F.substring(title, i + 1, j - i - 1), F.substring(title, j + 1, length)))
 
-    pairs = F.transform(F.sequence(F.lit(0), length), lambda i: F.transform(F.sequence(i, length), lambda j: without(i, j)))
-    return F.array_distinct(F.flatten(pairs))
+def keyed(titles: DataFrame) -> DataFrame:
+    """`startyear, title, key`: titles within two edits of each other have a key in common."""
+    title, n, third, place = F.col("title"), F.col("n"), F.col("third"), F.col("place")
+    # The other title may be the shorter one, by up to two characters.
+    shorter = [F.greatest(F.length(title) - less, F.lit(1)) for less in range(MOST_EDITS + 1)]
+    sizes = titles.select("startyear", "title", F.explode(F.array_distinct(F.array(*map(covered, shorter)))).alias("n"))
+    # Titles of one or two characters are within two edits of every other, so they share one key.
+    places = F.sequence(F.lit(1), F.when(n < 3, 1).otherwise(n + 1))
+    rows = sizes.withColumn("third", F.floor(n / 3).cast("int")).select("*", F.explode(places).alias("place"))
 
+    def without(text: Column, at: Column) -> Column:
+        return F.concat(F.left(text, at - 1), F.substring(text, at + 1, MOST_COVERED))
 
-def part_key(title: Column, length: Column, part: int, shift: int = 0) -> Column:
-    """Hash of the piece of `title` where a title of `length` has its given part."""
-    start, end = (F.floor(length * n / PARTS).cast("int") for n in (part, part + 1))
-    return F.xxhash64(length, F.lit(part), F.substring(title, start + 1 + shift, end - start))
+    key = (
+        F.when(n < 3, F.xxhash64(n))
+        .when(place <= n - third, F.xxhash64(n, F.lit("head and middle"), without(F.left(title, n - third), place)))
+        .when(place <= n, F.xxhash64(n, F.lit("head and tail"), without(F.left(title, third), place - (n - third)), F.right(title, third)))
+        .otherwise(F.xxhash64(n, F.lit("middle and tail"), F.right(title, n - third)))
+    )
+    return rows.select("startyear", "title", key.alias("key"))
 
 
 def misspelt_pairs(titles: DataFrame) -> DataFrame:
@@ -57,32 +72,21 @@ def misspelt_pairs(titles: DataFrame) -> DataFrame:
 
     Takes the rows of `distinct_titles`. Two titles of one and the same single id are no pair.
     """
-    title, length = F.col("title"), F.length("title")
-    row = F.struct("title", "movies", "only_id")
-    keyed = lambda rows, keys, name: rows.select("startyear", row.alias(name), F.explode(keys).alias("key"))
-
-    short = titles.where(length <= SHORT_TITLE)
-    long = titles.where(length > SHORT_TITLE - MOST_EDITS)
-    own_parts = F.array(*[part_key(title, length, part) for part in range(PARTS)])
-    # The shorter title of a pair, or either if they are equally long, is looked up by the other.
-    others_parts = F.array(*[
-        part_key(title, length - less, part, shift)
-        for less in range(MOST_EDITS + 1) for part in range(PARTS) for shift in range(-MOST_EDITS, MOST_EDITS + 1)
-    ])
-    by_variant = keyed(short, variants(title), "a").join(keyed(short, variants(title), "b"), ["startyear", "key"]).where("a.title < b.title")
-    by_part = keyed(long, own_parts, "a").join(keyed(long, others_parts, "b"), ["startyear", "key"]).where("a.title != b.title")
-    in_order = F.col("a.title") < F.col("b.title")
-    by_part = by_part.select("startyear", F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("a"), F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("b"))
-    # A pair may share many keys. Taking its rows from an aggregate measures each pair once.
-    met = by_variant.select("startyear", "a", "b").unionAll(by_part)
-    once = met.groupBy("startyear", F.col("a.title").alias("title_a"), F.col("b.title").alias("title_b")).agg(F.min("a").alias("a"), F.min("b").alias("b"))
+    keys = keyed(titles)
+    # There are far more keys than the size of the titles suggests: too many to send to every task.
+    met = keys.alias("a").join(keys.alias("b").hint("merge"), ["startyear", "key"]).where("a.title < b.title")
+    close = met.select("startyear", F.col("a.title").alias("title_a"), F.col("b.title").alias("title_b"))
+    close = close.withColumn("edits", F.levenshtein("title_a", "title_b", MOST_EDITS)).where("edits > 0").distinct()
+    side = lambda x: titles.select("startyear", F.col("title").alias(f"title_{x}"), F.col("movies").alias(f"movies_{x}"), F.col("only_id").alias(f"id_{x}"))
     return (
-        once.withColumn("edits", F.levenshtein("a.title", "b.title"))
-        .where((F.col("edits") <= MOST_EDITS) & F.expr("a.only_id is null or b.only_id is null or a.only_id != b.only_id"))
-        .select("startyear", "title_a", "title_b", "edits", F.col("a.movies").alias("movies_a"), F.col("b.movies").alias("movies_b"))
+        close.join(side("a"), ["startyear", "title_a"]).join(side("b"), ["startyear", "title_b"])
+        .where("id_a is null or id_b is null or id_a != id_b")
+        .select("startyear", "title_a", "title_b", "edits", "movies_a", "movies_b")
     )
 
 
 def misspelt_title_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Movie titles of one year that may be misspellings of each other."""
-    return misspelt_pairs(distinct_titles(raw(spark, source_dir, TITLE_BASICS)))
+    titles, path = distinct_titles(raw(spark, source_dir, TITLE_BASICS)), f"{run_dir(spark, 'title_pairs')}/titles"
+    titles.write.parquet(path)
+    return misspelt_pairs(spark.read.schema(titles.schema).parquet(path))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from curated_lake.plans import title_pairs
 from curated_lake.plans.common import raw
 
@@ -51,3 +53,14 @@ def test_delivered_titles(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         titles = title_pairs.distinct_titles(raw(spark, folder, "title_basics"))
         assert {tuple(r) for r in title_pairs.misspelt_title_pairs(spark, folder).collect()} == expected(titles.collect())
+
+
+def test_index_is_small_and_never_sent_to_every_task(spark, tmp_path, capsys):
+    path = str(tmp_path / "titles")
+    spark.createDataFrame([(2000, "x" * n, 1, "tt1") for n in (5, 24, 300)], "startyear int, title string, movies long, only_id string").write.parquet(path)
+    titles = spark.read.parquet(path)
+    title_pairs.misspelt_pairs(titles).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "key#" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+    keys = dict(title_pairs.keyed(titles).groupBy(F.length("title")).count().collect())
+    assert keys[5] <= 15 and keys[24] <= 50 and keys[300] <= 50

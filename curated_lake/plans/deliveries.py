@@ -39,9 +39,9 @@ def effective_lines(deliveries: DataFrame) -> DataFrame:
     return latest_by_key(deliveries, ["tconst", "deliveryDate"], ["landedAt"], ["averageRating", "numVotes"])
 
 
-def latest_lines(deliveries: DataFrame) -> DataFrame:
+def latest_lines(deliveries: DataFrame, *more: Column) -> DataFrame:
     """One line per tconst: the effective line of its latest deliveryDate (texts kept)."""
-    return latest_by_key(deliveries, ["tconst"], ["deliveryDate", "landedAt"], ["averageRating", "numVotes"])
+    return latest_by_key(deliveries, ["tconst"], ["deliveryDate", "landedAt"], ["averageRating", "numVotes"], *more)
 
 
 def parsed_values(df: DataFrame) -> list[Column]:
@@ -84,18 +84,22 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     merge is idempotent and order-free: re-applying a delivery, or applying deliveries in
     several runs, gives the same table.
     """
-    candidates = latest_lines(deliveries)
+    winners = newer_lines(stored, latest_lines(deliveries))
+    kept = stored.join(winners.select("tconst"), "tconst", "left_anti")
+    return kept.unionByName(winners)
+
+
+def newer_lines(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Those of the titles' latest lines that a stored ratings table takes in, as its rows."""
     current = stored.where(F.col("origin") == "delivery").select(
         "tconst", F.col("deliveryDate").alias("_cur_date"), F.col("landedAt").alias("_cur_landed")
     )
     newer = F.struct("deliveryDate", "landedAt") > F.struct(F.col("_cur_date").alias("deliveryDate"), F.col("_cur_landed").alias("landedAt"))
-    winners = (
-        candidates.join(current, "tconst", "left")
+    return (
+        latest.join(current, "tconst", "left")
         .where(F.col("_cur_date").isNull() | newer)
         .select(*RATINGS_TEXT_COLUMNS, F.lit("delivery").alias("origin"), "deliveryDate", "landedAt")
     )
-    kept = stored.join(winners.select("tconst"), "tconst", "left_anti")
-    return kept.unionByName(winners)
 
 
 def upsert_deliveries_into_ratings(spark: SparkSession, source_dir: str) -> DataFrame:

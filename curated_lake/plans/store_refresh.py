@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curated_lake.plans.common import delivered, raw
-from curated_lake.plans.deliveries import RATINGS_TEXT_COLUMNS, change_set, merge_deliveries, ratings_table, refreshed_merged_rows
+from curated_lake.plans.deliveries import RATINGS_TEXT_COLUMNS, change_set, latest_lines, merge_deliveries, newer_lines, ratings_table, refreshed_merged_rows
 from curated_lake.plans.films import CURATED_COLUMNS, curated_movies, genre_bridge, merged_rows
 from curated_lake.operators.cleaning import lowercase_columns
 from curated_lake.session import run_dir
@@ -51,24 +51,24 @@ def apply_deliveries(store: TitleStore, lines: DataFrame, basics_raw: DataFrame,
     A line counts only if no stored delivery of its title has a later date, or the same
     date and a later landing; so lines may be applied late, twice and in any order.
     """
-    spark, head, work = store.spark, store.head(), f"{store.path}/work/{uuid.uuid4().hex}"
-    lines = _written(lines, f"{work}/lines")
-    taken = lines.agg(F.count("*").alias("lines"), F.count_distinct("tconst").alias("titles")).first().asDict()
+    head, work = store.head(), f"{store.path}/work/{uuid.uuid4().hex}"
+    # One line per title is all that the store needs, so the lines are shuffled and written once.
+    latest = _written(latest_lines(lines, F.count("*").alias("lines")), f"{work}/latest")
+    taken = latest.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), F.count("tconst").alias("titles")).first().asDict()
     if not taken["lines"]:
         return store.change({}, head.note | note | taken | {"changed_titles": 0})
 
-    delivered_titles = lines.select("tconst").distinct()
-    stored = store.read(RATINGS, head).join(delivered_titles, "tconst", "left_semi")
-    merged = merge_deliveries(_written(stored, f"{work}/stored"), lines)
     # Lines older than what is stored leave their title as it is.
-    newer = _written(merged.join(spark.read.parquet(f"{work}/stored"), ["tconst", "deliveryDate", "landedAt"], "left_anti"), f"{work}/newer")
-    newer = newer.where(F.col("origin") == "delivery")
+    newer = _written(newer_lines(store.read(RATINGS, head), latest), f"{work}/newer")
     return _replace_ratings(store, head, newer.select("tconst"), newer, basics_raw, work, note | taken)
 
 
 def _replace_ratings(store: TitleStore, head: Commit, titles: DataFrame, ratings: DataFrame, basics_raw: DataFrame, work: str, note: dict[str, Any]) -> Commit:
-    """Give titles other ratings lines, and replace their curated rows where these differ."""
-    rebuilt = _written(refreshed_merged_rows(basics_raw.join(titles, "tconst", "left_semi"), ratings), f"{work}/rebuilt")
+    """Give titles other ratings lines, and replace their curated rows where these differ.
+
+    `ratings` holds lines of these titles only.
+    """
+    rebuilt = _written(refreshed_merged_rows(basics_raw, ratings), f"{work}/rebuilt")
     before = store.read(MOVIES, head).join(titles, "tconst", "left_semi")
     changes = _written(change_set(before, curated_movies(rebuilt)), f"{work}/changes")
     changed = changes.agg(F.count("*").alias("titles"), F.coalesce(F.sum(F.col("rows_after") - F.col("rows_before")), F.lit(0)).alias("more")).first()

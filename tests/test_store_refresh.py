@@ -127,3 +127,15 @@ def test_withdrawn_days_leave_no_trace(spark, sources):
     assert commit.note["changed_titles"] == 0
     store_refresh.apply_deliveries(store, deliveries.where(faulty), basics, {})
     assert_same_rows(rows_of(store.read("ratings")), whole)
+
+
+def test_a_refresh_writes_one_line_per_title(spark, tmp_path):
+    stamp = "tconst string, averageRating string, numVotes string, deliveryDate date, landedAt timestamp_ntz"
+    day = lambda n: (dt.date(2026, 1, n), dt.datetime(2026, 1, n + 1))
+    lines = spark.createDataFrame([("tt1", str(n), "5", *day(n)) for n in range(1, 9)], stamp)
+    basics = spark.createDataFrame([("tt1", "movie", "A", "A", "0", "2000", "90", "Drama")], "tconst string, titletype string, primarytitle string, originaltitle string, isadult string, startyear string, runtimeminutes string, genres string")
+    store = store_refresh.create_store(spark, f"{tmp_path}/store", basics, lines.limit(0))
+    note = store_refresh.apply_deliveries(store, lines, basics, {}).note
+    assert (note["lines"], note["titles"], note["curated_rows"]) == (8, 1, 1)
+    assert [r["averagerating"] for r in store.read("movies").collect()] == [8.0]
+    assert spark.read.parquet(*map(str, tmp_path.glob("store/work/*/latest"))).count() == 1

@@ -32,13 +32,18 @@ DELIVERY_SCHEMA = T.StructType([
 WINDOW_LATENESS_ALLOWANCE = "3 days"
 
 
-def delivery_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivery lines from Parquet files in `inbox`, oldest file first."""
-    return (
-        spark.readStream.schema(DELIVERY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(inbox)
-    )
+# Files that a batch takes where its size is not given by their number.
+BATCH_BYTES = 128 << 20
+
+
+def delivery_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Delivery lines from Parquet files in `inbox`, oldest file first.
+
+    Without `files_per_batch` a batch takes as many files as make up `BATCH_BYTES`. A batch
+    has a cost of its own, so small files that have piled up are better taken together.
+    """
+    size = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(DELIVERY_SCHEMA).option(*size).parquet(inbox)
 
 
 def run_stream(writer: DataStreamWriter) -> None:
@@ -78,7 +83,7 @@ def stream_land(spark: SparkSession, inbox: str, landing: str, checkpoint: str,
     return spark.read.parquet(landing).select(*DELIVERY_COLUMNS)
 
 
-def stream_latest(spark: SparkSession, inbox: str, table_root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def stream_latest(spark: SparkSession, inbox: str, table_root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep each title's latest delivered line as lines stream in.
 
     Spark's state store keeps the greatest (deliveryDate, landedAt) line per title, and each

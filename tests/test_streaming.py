@@ -83,10 +83,18 @@ def test_versions_whose_write_was_stopped_do_not_count(spark, tmp_path):
 @pytest.mark.parametrize("merge_every", [2, 32])
 def test_latest_equals_batch_latest(spark, waves, monkeypatch, merge_every):
     monkeypatch.setattr(versions, "MERGE_EVERY", merge_every)
-    lines, out = _two_waves(waves, lambda inbox, root: streaming.stream_latest(spark, inbox, f"{root}/latest", f"{root}/ckpt"))
+    lines, out = _two_waves(waves, lambda inbox, root: streaming.stream_latest(spark, inbox, f"{root}/latest", f"{root}/ckpt", files_per_batch=1))
     assert rows_of(out) == rows_of(latest_ratings(lines))
 
 
+def test_small_files_share_a_batch(spark, waves, tmp_path):
+    lines, files = waves
+    _feed(files, f"{tmp_path}/inbox", 0)
+    out = streaming.stream_latest(spark, f"{tmp_path}/inbox", f"{tmp_path}/latest", f"{tmp_path}/ckpt")
+    assert rows_of(out) == rows_of(latest_ratings(lines))
+    assert versions.versions(spark, f"{tmp_path}/latest") == [0]
+
+
 def test_daily_counts_do_not_double_count(spark, waves):
     lines, out = _two_waves(waves, lambda inbox, root: streaming.stream_daily_counts(spark, inbox, f"{root}/partials", f"{root}/ckpt"))
     expected = {r[0]: r[1] for r in lines.groupBy("deliveryDate").count().collect()}

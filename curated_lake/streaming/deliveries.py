@@ -190,7 +190,7 @@ def stream_refresh(
     ratings: DataFrame,
     store_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply streamed deliveries to a stored curated table batch by batch.
 

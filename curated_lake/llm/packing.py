@@ -13,14 +13,15 @@ import json
 import os
 import random
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from curated_lake.llm.common import DOCUMENTS, id_and_text, map_texts, read_table, stored, workspace
 
@@ -30,20 +31,13 @@ END_OF_TEXT = 2
 PROBLEM, ISLANDS, EPOCHS = 4096, 2, 2
 POPULATION, GENERATIONS = 4, 6
 
-#: How the vocabulary's tokenizer splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Stands for the ids of a part with white space at its edge, which depend on its neighbour.
-DEPENDS = b"?"
-#: Parts whose ids a worker remembers; it keeps up to twice as many between tasks.
-REMEMBERED = 100_000
+#: How the vocabulary's tokenizer splits a text before it merges bytes. No match gives back
+#: what it took, which takes less time and splits alike.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class TokenIds(dict):
-    """Token ids, as little-endian bytes, of text up to the next single blank.
-
-    The tokenizer always splits before a blank that stands between two other characters,
-    so these parts can be looked up one by one.
-    """
+class TokenIds:
+    """Token ids of texts, as little-endian bytes."""
 
     def __init__(self, tokenizer: str):
         import tiktoken
@@ -57,32 +51,10 @@ class TokenIds(dict):
         ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in self.special}
         self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) > REMEMBERED:
-            # Parts not met again before the next time are forgotten.
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.get(part)
-        if ids is None:
-            body = part.removeprefix(" ")
-            alone = body and not body[0].isspace() and not body[-1].isspace()
-            ids = self.ids(part) if alone else DEPENDS
-        self[part] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
-
     def of(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        if any(s in text for s in self.special):
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-        if "\0" in text:
-            return self.ids(text)
-        found = [self[part] for part in text.replace(" ", "\0 ").split("\0")]
-        return self.ids(text) if DEPENDS in found else b"".join(found)
+        # Looking for special tokens takes the encoder longer than it takes to see that there are none.
+        special = {s for s in self.special if s in text}
+        return self.encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 #: The token tables of this process, by tokenizer file, so that its tasks share them.
@@ -211,20 +183,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     dealt = stored(dealt, path("problems"))
     islands = dealt.select("problem", F.col("items.length").alias("sizes"), F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"))
     islands = islands.withColumn("elite", F.expr("cast(array() as array<array<int>>)"))
-    schema = "problem long, island int, sizes array<long>, bin_of array<int>, bins int"
+    schema = StructType.fromDDL("problem long, island int, sizes array<long>, bin_of array<int>, bins int")
+    arrow_schema = to_arrow_schema(schema)
 
     def epoch(number: int):
-        def run(frames):
-            for frame in frames:
-                rows = []
-                for problem, island, sizes, elite in zip(frame["problem"], frame["island"], frame["sizes"], frame["elite"], strict=True):
-                    kept = tuple(map(bins_of, elite))
-                    bins = evolve([int(s) for s in sizes], capacity, hash((int(problem), int(island), number)), kept)
-                    places = np.zeros(len(sizes), dtype=np.int32)
-                    for place, held in enumerate(bins):
-                        places[list(held)] = place
-                    rows.append((problem, island, sizes, places, len(bins)))
-                yield pd.DataFrame(rows, columns=["problem", "island", "sizes", "bin_of", "bins"])
+        def run(batches):
+            for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
+                sizes, kept = row["sizes"], tuple(map(bins_of, row.pop("elite")))
+                bins = evolve(sizes, capacity, hash((row["problem"], row["island"], number)), kept)
+                places = np.zeros(len(sizes), dtype=np.int32)
+                for place, held in enumerate(bins):
+                    places[list(held)] = place
+                yield pa.RecordBatch.from_pylist([row | {"bin_of": places, "bins": len(bins)}], schema=arrow_schema)
 
         return run
 
@@ -232,7 +202,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
         tasks = max(1, min(problems * ISLANDS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
         # In the order of the join before it, Spark would drop this exchange and merge the tasks.
         spread = islands.select("problem", "island", "sizes", "elite").repartition(tasks, "island", "problem")
-        evolved = stored(spread.mapInPandas(epoch(number), schema), path(f"epoch-{number}"))
+        evolved = stored(spread.mapInArrow(epoch(number), schema), path(f"epoch-{number}"))
         islands = migrate(evolved)
     best = evolved.groupBy("problem").agg(F.min_by("bin_of", F.struct("bins", "island")).alias("bin_of"))
     placed = dealt.join(best, "problem").select(

@@ -149,20 +149,23 @@ class Matcher:
         return bool(at) and self.shares[at].sum(axis=0).max() >= LEAST_COSINE**2
 
     def notices(self, text: str) -> list[dict]:
-        """Every line that could be a notice and every block that could be a licence, compared."""
+        """Every line that could be a notice and every block that could be a licence, compared.
+
+        `whole` marks what is compared as the text's only content.
+        """
         parts: set[str] = set()
         for line in text.splitlines():
             lowered = line.encode().translate(ASCII_LOWER)
             if any(mark in lowered for mark in MARKS):
                 # Notices may stand inside a longer line, so its sentences are compared too.
                 parts.update((line, *re.split(r"(?<=[.;!?])\s+", line)))
-        found = [self.compare(part) for part in sorted(parts)]
-        if self.may_hold_block(text):
-            for block in map(lambda b: self.compare(b, len(NOTICES)), sorted(blocks_of(text))):
-                # A term weighs at least 1, so blocks left out here cannot match.
-                if block and block["dot"] >= LEAST_COSINE * math.sqrt(block["square"] + sum(o["n"] ** 2 for o in block["others"])):
-                    found.append(block)
-        return [x for x in found if x]
+        found = [(part.strip() == text.strip(), self.compare(part)) for part in sorted(parts)]
+        blocks = [(block == text, self.compare(block, len(NOTICES))) for block in sorted(blocks_of(text))] if self.may_hold_block(text) else []
+        if parts:
+            blocks.append((True, self.compare(text)))
+        # A term weighs at least 1, so blocks left out here cannot match.
+        found += [(whole, b) for whole, b in blocks if b and b["dot"] >= LEAST_COSINE * math.sqrt(b["square"] + sum(o["n"] ** 2 for o in b["others"]))]
+        return [{**x, "whole": whole} for whole, x in found if x]
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
@@ -176,7 +179,10 @@ def count_terms(texts: DataFrame) -> DataFrame:
 
 
 def nearest_templates(texts: DataFrame) -> DataFrame:
-    """Every row of an `id, text` table with its nearest template: `id, license, similarity`."""
+    """Every row of an `id, text` table with its nearest template: `id, license, similarity, alone`.
+
+    `alone` tells whether the text is a licence or notice as a whole, with little beside it.
+    """
     path = workspace(texts.sparkSession, "licenses")
     frequency = stored(count_terms(texts), path("frequency"))
     wanted = sorted({term.decode() for _, text in templates() for term in terms_of(text)})
@@ -190,7 +196,7 @@ def nearest_templates(texts: DataFrame) -> DataFrame:
             matchers.append(Matcher(documents, counts))
         return {"id": ids, "notices": [matchers[0].notices(text) for text in texts]}
 
-    columns = "notices array<struct<license:string,dot:double,square:double,others:array<struct<term:string,n:long>>>>"
+    columns = "notices array<struct<license:string,dot:double,square:double,others:array<struct<term:string,n:long>>,whole:boolean>>"
     compared = stored(map_texts(texts, match, columns).withColumn("row", F.monotonically_increasing_id()), path("compared"))
     notices = compared.select("row", F.posexplode("notices").alias("notice", "found")).select("row", "notice", "found.*")
     # Terms outside the templates are weighed where their frequencies lie, however many there are.
@@ -203,30 +209,37 @@ def nearest_templates(texts: DataFrame) -> DataFrame:
     cosine = F.col("dot") / F.sqrt(F.col("square") + F.coalesce("added", F.lit(0.0)))
     best = (
         notices.drop("others").join(others, ["row", "notice"], "left")
-        .groupBy("row").agg(F.max(F.struct(cosine.alias("similarity"), "license")).alias("best"))
+        .groupBy("row").agg(
+            F.max(F.struct(cosine.alias("similarity"), "license")).alias("best"),
+            F.max(F.col("whole") & (cosine >= LEAST_COSINE)).alias("alone"))
     )
     similarity = F.coalesce("best.similarity", F.lit(0.0))
     return compared.join(best, "row", "left").select(
-        "id", F.when(similarity >= LEAST_COSINE, F.col("best.license")).alias("license"), similarity.alias("similarity"))
+        "id", F.when(similarity >= LEAST_COSINE, F.col("best.license")).alias("license"), similarity.alias("similarity"),
+        F.coalesce("alone", F.lit(False)).alias("alone"))
 
 
 def folder_of(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def scan_licenses(files: DataFrame, id_col: str, path: Column, text_col: str = "text") -> DataFrame:
+def scan_licenses(files: DataFrame, id_col: str, path: Column, text_col: str = "text", named: bool = True) -> DataFrame:
     """The licence of every file: `id, path, license, similarity, origin, license_path`.
 
     `origin` is `notice` for a file's own notice and `inherited` for one of the nearest
     licence file in its folder or above; both are null where neither exists. Of several
     licence files in a folder the first by path counts. Null texts hold no notice, and a
     file with a null path inherits nothing. Every row gives one row.
+
+    Licence files are told by their names. Where files have no names of their own, as
+    crawled documents, set `named` to false: then a file that says little but its licence,
+    like a site's licence page, is the licence file of its folder.
     """
     rows = files.select(F.struct(files[id_col].alias("id"), path.alias("path")).alias("id"), F.coalesce(files[text_col], F.lit("")).alias("text"))
-    own = nearest_templates(rows).select("id.*", "license", "similarity")
+    own = nearest_templates(rows).select("id.*", "license", "similarity", "alone")
     own = own.withColumn("folder", folder_of(F.col("path")))
     licensed = (
-        own.where(F.col("license").isNotNull() & F.col("path").rlike(LICENSE_FILE))
+        own.where(F.col("license").isNotNull() & (F.col("path").rlike(LICENSE_FILE) if named else F.col("alone")))
         .groupBy(F.col("folder").alias("above"))
         .agg(F.min(F.struct("path", "license")).alias("given"))
     )
@@ -253,4 +266,4 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence of every document, which lies in the folder of its source and language."""
     docs = read_table(spark, source_dir, DOCUMENTS)
     path = F.concat_ws("/", docs["source"], docs["lang"], docs["doc_id"].cast("string"))
-    return scan_licenses(docs, "doc_id", path).withColumnRenamed("id", "doc_id")
+    return scan_licenses(docs, "doc_id", path, named=False).withColumnRenamed("id", "doc_id")

@@ -30,7 +30,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
     if not quality.is_trained(model):
         warnings.warn("no document is labelled as good; the quality classifier keeps all", stacklevel=2)
         return docs
-    return quality.score(whole_rows(docs), model, "row").where(F.col("score") >= quality.KEEP_SCORE).select("id.*")
+    rows = numbered_rows(docs)
+    return without(rows, quality.score(rows, model, "number").where(F.col("score") < quality.KEEP_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_benchmark_text(whole_rows(docs), read_table(spark, source_dir, "benchmark"), "row")
-    return found.where(F.size("spans") == 0).select("id.*")
+    rows = numbered_rows(docs)
+    return without(rows, decontamination.find_benchmark_text(rows, read_table(spark, source_dir, "benchmark"), "number").where(F.size("spans") > 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -56,11 +57,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     return packing.pack_documents(docs).withColumnRenamed("id", "doc_id")
 
 
-def whole_rows(docs: DataFrame) -> DataFrame:
-    """Rows whose id is the whole row, so a decision about a text needs no join."""
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text")
-
-
 def numbered_rows(docs: DataFrame) -> DataFrame:
     """`number, text, row`: every row with a number that no other row has.
 

@@ -67,16 +67,19 @@ def cut(length: int, size: int = SEQUENCE) -> list[tuple[int, int]]:
     return [(0, first), *((start, size) for start in range(first, length, size))]
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE) -> DataFrame:
+def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
     """Token pieces of every document: `id, piece, start, length, ids_crc32, ids`.
 
     A document's ids end with the end-of-text id, so null and empty texts give one piece of
-    one id. `ids` holds them as little-endian 32-bit numbers.
+    one id. `ids` holds them as little-endian 32-bit numbers; it takes more room than the
+    texts and is left out unless `with_ids`.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
     texts = id_and_text(docs, id_col, text_col)
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
+    columns = "piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    names = ["id", *(column.split()[0] for column in columns.split(", "))]
 
     def pieces(ids: list, texts: list[str]) -> dict[str, list]:
         if sent.value not in LOADED:
@@ -87,10 +90,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
             data = (known.of(text) if text else b"") + end
             for number, (start, length) in enumerate(cut(len(data) // 4, size)):
                 part = data[4 * start : 4 * (start + length)]
-                rows.append((key, number, start, length, zlib.crc32(part), part))
-        return dict(zip(("id", "piece", "start", "length", "ids_crc32", "ids"), map(list, zip(*rows, strict=True)) if rows else [[]] * 6, strict=True))
+                rows.append((key, number, start, length, zlib.crc32(part), part)[: len(names)])
+        return dict(zip(names, map(list, zip(*rows, strict=True)) if rows else [[]] * len(names), strict=True))
 
-    return map_texts(texts, pieces, "piece int, start long, length long, ids_crc32 long, ids binary")
+    return map_texts(texts, pieces, columns)
 
 
 Bin = tuple[int, ...]  # the numbers of the pieces it holds
@@ -226,7 +229,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = workspace(docs.sparkSession, "pack_documents")
-    pieces = tokenize_pieces(docs, tokenizer_path, id_col, text_col).drop("ids")
+    pieces = tokenize_pieces(docs, tokenizer_path, id_col, text_col, with_ids=False)
     # A number of its own for each row keeps repeated ids apart.
     numbered = stored(pieces.withColumn("row", F.monotonically_increasing_id()), path("pieces"))
     placed = pack(numbered.select(F.col("row").alias("id"), F.lit(0).alias("piece"), "length"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curated_lake.llm.common import ASCII_LOWER, BATCH_ROWS, DOCUMENTS, id_and_text, map_texts, read_table
+from curated_lake.llm.common import ASCII_LOWER, BATCH_ROWS, DOCUMENTS, id_and_text, map_texts, read_table, small_batches
 
 #: Most labelled texts that a model is fitted on, chosen by a hash of the id.
 LABELLED = 6_000
@@ -87,7 +87,8 @@ def products_of_all(texts: DataFrame) -> np.ndarray:
         return np.frombuffer(data).reshape(size, size)
 
     merged = texts.select("text").mapInArrow(count, "products binary").repartition(MERGERS).mapInArrow(merge, "products binary")
-    return sum((matrix_of(r["products"]) for r in merged.collect()), np.zeros((size, size)))
+    with small_batches(texts.sparkSession):
+        return sum((matrix_of(r["products"]) for r in merged.collect()), np.zeros((size, size)))
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
@@ -142,7 +143,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = id_and_text(docs, id_col, text_col)
     # The chosen ids are few by their bound, so they can go to every task.
     labelled = texts.join(F.broadcast(chosen), "id").select(F.col("label").alias("id"), "text")
-    rows = map_texts(labelled, lambda ids, texts: {"id": ids, "features": [row.tobytes() for row in features_table(texts)]}, "features binary").collect()
+    features = map_texts(labelled, lambda ids, texts: {"id": ids, "features": [row.tobytes() for row in features_table(texts)]}, "features binary")
+    with small_batches(docs.sparkSession):
+        rows = features.collect()
     y = np.array([r["id"] for r in rows], dtype=np.float64)
     if not (y == 1).any():
         return {"center": np.zeros(1), "scale": np.ones(1), "weights": np.zeros(2), "slope": 0.0, "offset": 0.0}

@@ -2,9 +2,10 @@
 
 Documents become token pieces no longer than a sequence. The pieces are dealt into problems
 of bounded size. Each problem is evolved by several islands: a chromosome is a set of bins,
-a crossover injects whole well-filled bins of one parent into the other, drops the bins
-that hold the same pieces, and puts the pieces left over where they fit best. Between
-epochs a copy of each island's best chromosome migrates to its neighbour.
+a crossover injects full bins of one parent into the other, opens the bins that hold the
+same pieces and those with room left, and fills new bins with the pieces set free. The first
+chromosome is that of best fit. Between epochs a copy of each island's best chromosome
+migrates to its neighbour. A search ends early only where no packing can have fewer bins.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ SEQUENCE = 1024
 END_OF_TEXT = 2
 #: Pieces in one problem, about; islands per problem; epochs between migrations.
 PROBLEM, ISLANDS, EPOCHS = 4096, 2, 2
-POPULATION, GENERATIONS = 4, 6
+POPULATION, GENERATIONS = 12, 60
+#: Room left in a bin, about, from which on two pieces may take the place of one: at most.
+SPARE = 12
 
 #: How the vocabulary's tokenizer splits a text before it merges bytes. No match gives back
 #: what it took, which takes less time and splits alike.
@@ -113,27 +116,61 @@ def best_fit(bins: list[Bin], left: list[int], sizes: list[int], capacity: int)
     return [tuple(b) for b in held]
 
 
-def fitness(bins: list[Bin], sizes: list[int], capacity: int) -> tuple[int, float]:
+def fill(left: Iterable[int], sizes: list[int], capacity: int, spare: int, rng: random.Random) -> list[Bin]:
+    """Fill new bins with the pieces of `left`, longest first.
+
+    A bin takes the longest piece that fits, again and again. Where that leaves about `spare`
+    or more free, it takes two pieces that fill it exactly instead, if there are such. A low
+    `spare` leaves fewer gaps but uses up short pieces, which the last bins may need.
+    """
+    held: dict[int, list[int]] = {}
+    for item in left:
+        held.setdefault(sizes[item], []).append(item)
+    count = np.zeros(capacity + 1, dtype=np.int32)
+    for size, items in held.items():
+        count[size] = len(items)
+    bins = []
+    for longest in sorted(held, reverse=True):
+        while held[longest]:
+            chosen, free, filled = [longest], capacity, []
+            while chosen:
+                for size in chosen:
+                    count[size] -= 1
+                    free -= size
+                    filled.append(held[size].pop())
+                fits = count[: free + 1].nonzero()[0]
+                chosen = fits[-1:].tolist()
+                if chosen and free - chosen[0] >= spare * (0.5 + rng.random()):
+                    # A piece is no pair with itself.
+                    pairs = fits[count[free - fits] > (2 * fits == free)]
+                    if len(pairs):
+                        chosen = [int(pairs[-1]), free - int(pairs[-1])]
+            bins.append(tuple(filled))
+    return bins
+
+
+def loads(bins: list[Bin], sizes: list[int]) -> list[int]:
+    return [sum(map(sizes.__getitem__, b)) for b in bins]
+
+
+def fitness(bins: list[Bin], sizes: list[int]) -> tuple[int, int]:
     """Fewer bins are better; among as many, those with fuller bins."""
-    return -len(bins), sum((sum(sizes[i] for i in b) / capacity) ** 2 for b in bins)
+    return -len(bins), sum(load**2 for load in loads(bins, sizes))
 
 
 def cross(a: list[Bin], b: list[Bin], sizes: list[int], capacity: int, rng: random.Random) -> list[Bin]:
-    """Inject well-filled bins of `b` into `a` and place the displaced pieces again."""
-    fullest = sorted(b, key=lambda x: -sum(sizes[i] for i in x))[: max(1, len(b) // 2)]
-    injected = rng.sample(fullest, max(1, len(fullest) // 4))
+    """Inject full bins of `b` into `a` and place the displaced pieces again."""
+    full = [x for x, load in zip(b, loads(b, sizes), strict=True) if load == capacity]
+    injected = rng.sample(full, -(-len(full) // 10))
     taken = {i for x in injected for i in x}
     kept, displaced = [], []
-    for x in a:
-        if taken.isdisjoint(x):
+    for x, load in zip(a, loads(a, sizes), strict=True):
+        # Some full bins are opened too, so that others may get the pieces they lack.
+        if load == capacity and taken.isdisjoint(x) and rng.random() > 0.1:
             kept.append(x)
         else:
             displaced += [i for i in x if i not in taken]
-    # The worst-filled bins are opened too, so their pieces may find a better place.
-    kept.sort(key=lambda x: sum(sizes[i] for i in x))
-    opened = len(kept) // 10
-    displaced += [i for x in kept[:opened] for i in x]
-    return best_fit(injected + kept[opened:], displaced, sizes, capacity)
+    return injected + kept + fill(displaced, sizes, capacity, rng.randint(1, SPARE), rng)
 
 
 def evolve(sizes: list[int], capacity: int, seed: int, elite: tuple[list[Bin], ...] = ()) -> list[Bin]:
@@ -142,18 +179,16 @@ def evolve(sizes: list[int], capacity: int, seed: int, elite: tuple[list[Bin], .
     least = -(-sum(sizes) // capacity)
     population = list(elite) or [best_fit([], everything, sizes, capacity)]
     while len(population) < POPULATION and min(map(len, population)) > least:
-        some = rng.sample(everything, len(sizes) // 3)
-        first = best_fit([], some, sizes, capacity)
-        population.append(best_fit(first, list(set(everything) - set(some)), sizes, capacity))
-    score = lambda bins: fitness(bins, sizes, capacity)
-    population.sort(key=score, reverse=True)
+        population.append(fill(everything, sizes, capacity, rng.randint(1, SPARE), rng))
+    ranked = sorted(((fitness(bins, sizes), bins) for bins in population), reverse=True)
     for _ in range(GENERATIONS):
-        if len(population[0]) <= least:
+        if len(ranked[0][1]) <= least:
             break
-        a, b = rng.sample(population, 2)
-        population[-1] = cross(a, b, sizes, capacity, rng)
-        population.sort(key=score, reverse=True)
-    return population[0]
+        (_, a), (_, b) = rng.sample(ranked, 2)
+        child = cross(a, b, sizes, capacity, rng)
+        ranked[-1] = fitness(child, sizes), child
+        ranked.sort(reverse=True)
+    return ranked[0][1]
 
 
 def bins_of(places: Iterable[int]) -> list[Bin]:
